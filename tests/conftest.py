@@ -56,31 +56,45 @@ def duck_rows(root: str, sql: str) -> list[tuple]:
     return rows
 
 
-def _norm(v, digits: int):
+def _norm(v):
     if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return round(v, digits) + 0.0
+        return "NaN" if math.isnan(v) else v
     if isinstance(v, datetime):
         return v.replace(tzinfo=None)
-    if isinstance(v, date):
-        return v
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
+        return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     return v
 
 
-def normalised(rows, digits: int = 6) -> list[tuple]:
-    out = [tuple(_norm(v, digits) for v in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0)
-                                           for x in r))
+def _sort_key(row):
+    key = []
+    for x in row:
+        if isinstance(x, float):
+            x = float(f"{x:.6g}")
+        key.append((x is None, str(type(x)), x if x is not None else 0))
+    return tuple(key)
 
 
-def assert_same_rows(df, root: str, sql: str, digits: int = 6):
-    got = normalised([tuple(r) for r in df.collect()], digits)
-    want = normalised(duck_rows(root, sql), digits)
+def normalised(rows) -> list[tuple]:
+    out = [tuple(_norm(v) for v in r) for r in rows]
+    return sorted(out, key=_sort_key)
+
+
+def _close(a, b, rel: float) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) and not isinstance(b, bool):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=rel)
+    if isinstance(b, float) and isinstance(a, int) and not isinstance(a, bool):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=rel)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_same_rows(df, root: str, sql: str, rel: float = 1e-9):
+    got = normalised([tuple(r) for r in df.collect()])
+    want = normalised(duck_rows(root, sql))
     assert len(got) == len(want), f"{len(got)} rows vs {len(want)} expected"
     for g, w in zip(got, want):
-        assert g == w, f"{g} != {w}"
+        assert _close(g, w, rel), f"{g} != {w}"
