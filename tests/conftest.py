@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
 import tempfile
@@ -57,6 +58,11 @@ def duck_rows(root: str, sql: str) -> list[tuple]:
 
 
 def _norm(v):
+    if isinstance(v, str) and v.startswith("{"):
+        try:
+            return json.dumps(json.loads(v), sort_keys=True)
+        except ValueError:
+            return v
     if isinstance(v, float):
         return "NaN" if math.isnan(v) else v
     if isinstance(v, datetime):
