@@ -28,11 +28,28 @@ from pyspark.sql import functions as F
 
 from churnlab.functions.schema import ONEHOT_FEATURES
 from churnlab.models.stages import _param, _Persistable
-from churnlab.session import shared_dir
+from churnlab.session import scratch_path
 
 EPS = float(np.finfo(float).eps)
 
 
+def training_table(binned: DataFrame, partitions: int) -> DataFrame:
+    """The binned training rows, written to the shared folder and read in a private session.
+
+    Boosting runs many small aggregates over the same table; the private session plans
+    them without adaptive re-planning and with ``partitions`` shuffle partitions, since a
+    histogram's size depends on nodes, features and bins, not on the row count.  The
+    caller's session settings are left as they are.
+    """
+    spark = binned.sparkSession
+    path = scratch_path(spark, "boosting")
+    binned.write.parquet(path)
+    private = spark.newSession()
+    private.conf.set("spark.sql.adaptive.enabled", "false")
+    private.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    return private.read.parquet(path)
+
+
 def quantile_edges(df: DataFrame, features: list[str], max_bins: int) -> list[list[float]]:
     """Sorted distinct cut points per feature from one approximate-quantile pass."""
     probabilities = [i / max_bins for i in range(1, max_bins)]
@@ -149,6 +166,8 @@ class _BoostParams(Params):
     maxBins = _param("maxBins", "quantile bins per feature", TypeConverters.toInt)
     checkpointInterval = _param("checkpointInterval", "trees between margin checkpoints",
                                 TypeConverters.toInt)
+    histogramPartitions = _param("histogramPartitions", "shuffle partitions of a histogram",
+                                 TypeConverters.toInt)
 
 
 class _BoostedModel(Model, _Persistable):
@@ -182,10 +201,11 @@ class StumpBoostClassifier(Estimator, _BoostParams, _Persistable):
 
     @keyword_only
     def __init__(self, featureCols: list[str] | None = None, labelCol: str = "churn",
-                 numRounds: int = 50, maxBins: int = 64, checkpointInterval: int = 10):
+                 numRounds: int = 50, maxBins: int = 64, checkpointInterval: int = 10,
+                 histogramPartitions: int = 8):
         super().__init__()
         self._setDefault(featureCols=list(ONEHOT_FEATURES), labelCol="churn", numRounds=50,
-                         maxBins=64, checkpointInterval=10)
+                         maxBins=64, checkpointInterval=10, histogramPartitions=8)
         self._set(**self._input_kwargs)
 
     def _fit(self, dataset: DataFrame) -> "StumpBoostModel":
@@ -194,8 +214,10 @@ class StumpBoostClassifier(Estimator, _BoostParams, _Persistable):
         edges = quantile_edges(dataset, features, self.getOrDefault(self.maxBins))
         n_bins = max(len(e) for e in edges) + 1
         valid = _valid_cuts(edges, n_bins)
-        binned = bin_columns(dataset.select(*features, F.col(label).cast("int").alias("__y")),
-                             features, edges).drop(*features).persist()
+        binned = training_table(
+            bin_columns(dataset.select(*features, F.col(label).cast("int").alias("__y")),
+                        features, edges).drop(*features),
+            self.getOrDefault(self.histogramPartitions)).persist()
         sign = F.when(F.col("__y") == 1, F.lit(1.0)).otherwise(F.lit(-1.0))
         margin, log_norm = F.lit(0.0), 0.0
         stumps, counts = [], np.zeros(len(features))
@@ -269,12 +291,12 @@ class NewtonBoostClassifier(Estimator, _BoostParams, _Persistable):
                  numRounds: int = 100, maxBins: int = 64, checkpointInterval: int = 10,
                  learningRate: float = 0.1, maxDepth: int = 6, regLambda: float = 1.0,
                  gamma: float = 0.0, minChildWeight: float = 1.0, positiveWeight: float = 1.13,
-                 baseScore: float = 0.5):
+                 baseScore: float = 0.5, histogramPartitions: int = 8):
         super().__init__()
         self._setDefault(featureCols=list(ONEHOT_FEATURES), labelCol="churn", numRounds=100,
                          maxBins=64, checkpointInterval=10, learningRate=0.1, maxDepth=6,
                          regLambda=1.0, gamma=0.0, minChildWeight=1.0, positiveWeight=1.13,
-                         baseScore=0.5)
+                         baseScore=0.5, histogramPartitions=8)
         self._set(**self._input_kwargs)
 
     def _grow(self, binned: DataFrame, features: list[str], edges, valid, n_bins,
@@ -329,9 +351,10 @@ class NewtonBoostClassifier(Estimator, _BoostParams, _Persistable):
         valid = _valid_cuts(edges, n_bins)
         y = F.col(label).cast("int")
         weight = F.when(y == 1, F.lit(self.getOrDefault(self.positiveWeight))).otherwise(F.lit(1.0))
-        shared_dir(dataset.sparkSession)
-        binned = bin_columns(dataset.select(*features, y.alias("__y"), weight.alias("__w")),
-                             features, edges).drop(*features).withColumn("__margin", F.lit(0.0))
+        binned = training_table(
+            bin_columns(dataset.select(*features, y.alias("__y"), weight.alias("__w")),
+                        features, edges).drop(*features).withColumn("__margin", F.lit(0.0)),
+            self.getOrDefault(self.histogramPartitions))
         interval = self.getOrDefault(self.checkpointInterval)
 
         def with_gradients(frame: DataFrame, margin: Column, cut: bool) -> DataFrame:
