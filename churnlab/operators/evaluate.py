@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlab.functions.codes import ratio
-from churnlab.operators.ordered import prefix_sums
+from churnlab.operators.ordered import materialized, prefix_sums
 
 CELLS = [("tn", 0, 0), ("fp", 0, 1), ("fn", 1, 0), ("tp", 1, 1)]
 
@@ -117,10 +117,11 @@ def roc_points(df: DataFrame, by: Sequence[str], label: str = "churn",
     interior candidate is dropped when the counts step by the same amount into it and out
     of it (both second differences zero).  Groups lacking either class give no rows.
     """
-    counts = score_counts(df, by, label, score).withColumn("__one", F.lit(1))
+    counts = materialized(score_counts(df, by, label, score).withColumn("__one", F.lit(1)))
     totals = _class_totals(counts, by).where(
         (F.col("positives") > 0) & (F.col("negatives") > 0))
-    ranked = prefix_sums(counts, by, score, ["pos", "neg", "__one"], descending=True)
+    ranked = prefix_sums(counts, by, score, ["pos", "neg", "__one"], descending=True,
+                         materialize=False)
     ranked = ranked.join(totals, on=list(by)).select(
         *by, F.col(score).alias("threshold"), "pos", "neg",
         (F.col("pos_before") + F.col("pos")).alias("tp"),

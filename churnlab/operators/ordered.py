@@ -18,16 +18,46 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnlab.session import shared_dir
+
 DEFAULT_RANGES = 64
 
 
+def _join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join on ``keys`` with NULL matching NULL, keeping one copy of each key column.
+
+    Null-safe keys also stop the optimiser from adding not-NULL filters to one side only,
+    so the repeated scans of the input stay identical and their shuffles are reused.
+    """
+    renamed = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys],
+                           *[c for c in right.columns if c not in keys])
+    condition = None
+    for k in keys:
+        term = F.col(k).eqNullSafe(F.col(f"__r_{k}"))
+        condition = term if condition is None else condition & term
+    return left.join(renamed, on=condition, how=how).drop(*[f"__r_{k}" for k in keys])
+
+
+def materialized(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder and read from there.
+
+    Used on pre-aggregated tables that several branches of a plan read, so the base table
+    behind them is scanned once instead of once per branch.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def prefix_sums(df: DataFrame, partition_by: Sequence[str], order_key: str | Column,
                 sums: Sequence[str], ranges: int = DEFAULT_RANGES, descending: bool = False,
-                tie_breakers: Sequence[str | Column] = ()) -> DataFrame:
+                tie_breakers: Sequence[str | Column] = (),
+                materialize: bool = True) -> DataFrame:
     """Add ``<s>_before``: the sum of ``s`` over earlier rows of the same partition.
 
     "Earlier" means a smaller order key (larger when ``descending``), then smaller
-    tie-breakers.  The order key must be numeric and not NaN; NULL keys come first.
+    tie-breakers.  The order key must be numeric and not NaN; NULL keys come first.  The
+    input is read three times (range bounds, range totals, running sums), so it is
+    materialized first unless the caller already did.
     """
     key = F.col(order_key) if isinstance(order_key, str) else order_key
     key = (-key if descending else key).cast("double")
@@ -36,10 +66,12 @@ def prefix_sums(df: DataFrame, partition_by: Sequence[str], order_key: str | Col
     if not parts:
         work = work.withColumn("__part", F.lit(0))
         parts = ["__part"]
+    if materialize:
+        work = materialized(work)
     probabilities = [i / ranges for i in range(1, ranges)]
     bounds = work.groupBy(*parts).agg(
         F.percentile_approx("__key", probabilities, 10000).alias("__bounds"))
-    ranged = work.join(bounds, on=parts, how="left").withColumn(
+    ranged = _join_on(work, bounds, parts, "left").withColumn(
         "__range",
         F.coalesce(F.size(F.filter("__bounds", lambda b: b < F.col("__key"))), F.lit(0)),
     ).drop("__bounds")
@@ -54,7 +86,7 @@ def prefix_sums(df: DataFrame, partition_by: Sequence[str], order_key: str | Col
     tie = [F.col(t) if isinstance(t, str) else t for t in tie_breakers]
     within = Window.partitionBy(*parts, "__range").orderBy(F.col("__key"), *tie).rowsBetween(
         Window.unboundedPreceding, -1)
-    joined = ranged.join(offsets, on=[*parts, "__range"], how="left")
+    joined = _join_on(ranged, offsets, [*parts, "__range"], "left")
     result = joined.withColumns({
         f"{s}_before": F.col(f"__offset_{s}") + F.coalesce(F.sum(s).over(within), F.lit(0))
         for s in sums
@@ -72,14 +104,16 @@ def value_counts(values: DataFrame, group: str, value: str) -> DataFrame:
 
 
 def quantiles_from_counts(counts: DataFrame, group: str, value: str,
-                          probabilities: dict[str, float]) -> DataFrame:
+                          probabilities: dict[str, float], materialize: bool = True) -> DataFrame:
     """Exact interpolated quantiles per group from a (group, value, count) table.
 
     The quantile at fraction p is the value at position p*(n-1) of the ascending values,
     interpolated linearly between the neighbouring order statistics.  Returns group, n and
     one column per named probability.
     """
-    ranked = prefix_sums(counts, [group], value, ["count"])
+    if materialize:
+        counts = materialized(counts)
+    ranked = prefix_sums(counts, [group], value, ["count"], materialize=False)
     sizes = counts.groupBy(group).agg(F.sum("count").alias("n"))
     ranked = ranked.join(sizes, on=group)
     start = F.col("count_before")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from churnlab.functions.codes import missing
-from churnlab.operators.ordered import quantiles_from_counts, value_counts
+from churnlab.operators.ordered import materialized, quantiles_from_counts, value_counts
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 WHISKER_REACH = 1.5
@@ -82,8 +82,9 @@ def fences(quartiles: DataFrame, reach: float = WHISKER_REACH) -> DataFrame:
 
 def box_stats(long: DataFrame, reach: float = WHISKER_REACH) -> DataFrame:
     """Quartiles, fences, whiskers (clamped to the box) and outlier count per column_name."""
-    counts = value_counts(long, "column_name", "value")
-    quartiles = quantiles_from_counts(counts, "column_name", "value", QUARTILES)
+    counts = materialized(value_counts(long, "column_name", "value"))
+    quartiles = quantiles_from_counts(counts, "column_name", "value", QUARTILES,
+                                      materialize=False)
     fenced = fences(quartiles, reach).drop("n")
     v = F.col("value")
     inside_low = v >= F.col("lower_fence")

@@ -1,4 +1,4 @@
-"""Model reports: SQL where the answer is a formula, NumPy references, laws and quality."""
+"""Model reports: SQL where the answer is a formula, NumPy solutions, laws and quality."""
 
 from __future__ import annotations
 
