@@ -33,21 +33,25 @@ from churnlab.session import scratch_path
 EPS = float(np.finfo(float).eps)
 
 
-def training_table(binned: DataFrame, partitions: int) -> DataFrame:
+def training_table(binned: DataFrame, partitions: int = 0) -> DataFrame:
     """The binned training rows, written to the shared folder and read in a private session.
 
     Boosting runs many small aggregates over the same table; the private session plans
-    them without adaptive re-planning and with ``partitions`` shuffle partitions, since a
-    histogram's size depends on nodes, features and bins, not on the row count.  The
-    caller's session settings are left as they are.
+    them without adaptive re-planning.  A histogram's size depends on nodes, features and
+    bins, not on the row count, so its shuffle needs few partitions: ``partitions``, or when
+    0, one per 16 input partitions (at least 2, at most 64).  The caller's session settings
+    are left as they are.
     """
     spark = binned.sparkSession
     path = scratch_path(spark, "boosting")
     binned.write.parquet(path)
     private = spark.newSession()
+    table = private.read.parquet(path)
+    if partitions <= 0:
+        partitions = min(64, max(2, table.rdd.getNumPartitions() // 16))
     private.conf.set("spark.sql.adaptive.enabled", "false")
     private.conf.set("spark.sql.shuffle.partitions", str(partitions))
-    return private.read.parquet(path)
+    return table
 
 
 def quantile_edges(df: DataFrame, features: list[str], max_bins: int) -> list[list[float]]:
@@ -166,7 +170,8 @@ class _BoostParams(Params):
     maxBins = _param("maxBins", "quantile bins per feature", TypeConverters.toInt)
     checkpointInterval = _param("checkpointInterval", "trees between margin checkpoints",
                                 TypeConverters.toInt)
-    histogramPartitions = _param("histogramPartitions", "shuffle partitions of a histogram",
+    histogramPartitions = _param("histogramPartitions",
+                                 "shuffle partitions of a histogram (0: from the input size)",
                                  TypeConverters.toInt)
 
 
@@ -202,10 +207,10 @@ class StumpBoostClassifier(Estimator, _BoostParams, _Persistable):
     @keyword_only
     def __init__(self, featureCols: list[str] | None = None, labelCol: str = "churn",
                  numRounds: int = 50, maxBins: int = 64, checkpointInterval: int = 10,
-                 histogramPartitions: int = 8):
+                 histogramPartitions: int = 0):
         super().__init__()
         self._setDefault(featureCols=list(ONEHOT_FEATURES), labelCol="churn", numRounds=50,
-                         maxBins=64, checkpointInterval=10, histogramPartitions=8)
+                         maxBins=64, checkpointInterval=10, histogramPartitions=0)
         self._set(**self._input_kwargs)
 
     def _fit(self, dataset: DataFrame) -> "StumpBoostModel":
@@ -291,12 +296,12 @@ class NewtonBoostClassifier(Estimator, _BoostParams, _Persistable):
                  numRounds: int = 100, maxBins: int = 64, checkpointInterval: int = 10,
                  learningRate: float = 0.1, maxDepth: int = 6, regLambda: float = 1.0,
                  gamma: float = 0.0, minChildWeight: float = 1.0, positiveWeight: float = 1.13,
-                 baseScore: float = 0.5, histogramPartitions: int = 8):
+                 baseScore: float = 0.5, histogramPartitions: int = 0):
         super().__init__()
         self._setDefault(featureCols=list(ONEHOT_FEATURES), labelCol="churn", numRounds=100,
                          maxBins=64, checkpointInterval=10, learningRate=0.1, maxDepth=6,
                          regLambda=1.0, gamma=0.0, minChildWeight=1.0, positiveWeight=1.13,
-                         baseScore=0.5, histogramPartitions=8)
+                         baseScore=0.5, histogramPartitions=0)
         self._set(**self._input_kwargs)
 
     def _grow(self, binned: DataFrame, features: list[str], edges, valid, n_bins,
