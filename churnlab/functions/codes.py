@@ -45,3 +45,20 @@ def normalize_channel(column: str | Column) -> Column:
     """Trim, lower-case and turn '-' into '_' so spelling variants of a channel agree."""
     c = F.col(column) if isinstance(column, str) else column
     return F.translate(F.lower(F.trim(c)), "-", "_")
+
+
+MICROS_PER_HOUR = 3_600_000_000
+MICROS_PER_DAY = 24 * MICROS_PER_HOUR
+
+
+def utc_date(column: str | Column) -> Column:
+    """Calendar date of a timestamp in UTC, whatever the session time zone."""
+    c = F.col(column) if isinstance(column, str) else column
+    return F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(MICROS_PER_DAY)).cast("int"))
+
+
+def utc_hour_start(column: str | Column) -> Column:
+    """Start of the UTC hour holding a timestamp, whatever the session time zone."""
+    c = F.col(column) if isinstance(column, str) else column
+    hour = F.floor(F.unix_micros(c) / F.lit(MICROS_PER_HOUR))
+    return F.timestamp_micros(hour * F.lit(MICROS_PER_HOUR))
