@@ -55,8 +55,11 @@ def column_inventory(df: DataFrame, counts: dict[str, object] | None = None) ->
     return one_row.select(F.inline(F.array(*entries)))
 
 
-def describe(long: DataFrame) -> DataFrame:
-    """count, mean, sample deviation, min, interpolated quartiles and max per column_name."""
+def describe(long: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+    """count, mean, sample deviation, min, interpolated quartiles and max per column_name.
+
+    ``counts`` is an already materialized (column_name, value, count) table to reuse.
+    """
     base = long.groupBy("column_name").agg(
         F.count("value").alias("count"),
         F.avg("value").alias("mean"),
@@ -64,9 +67,10 @@ def describe(long: DataFrame) -> DataFrame:
         F.min("value").alias("min"),
         F.max("value").alias("max"),
     )
-    quartiles = quantiles_from_counts(value_counts(long, "column_name", "value"),
-                                      "column_name", "value",
-                                      {"p25": 0.25, "p50": 0.5, "p75": 0.75})
+    if counts is None:
+        counts = materialized(value_counts(long, "column_name", "value"))
+    quartiles = quantiles_from_counts(counts, "column_name", "value",
+                                      {"p25": 0.25, "p50": 0.5, "p75": 0.75}, materialize=False)
     joined = base.join(quartiles.drop("n"), on="column_name", how="left")
     return joined.select("column_name", "count", "mean", "std", "min", "p25", "p50", "p75",
                          "max")
@@ -80,9 +84,11 @@ def fences(quartiles: DataFrame, reach: float = WHISKER_REACH) -> DataFrame:
     })
 
 
-def box_stats(long: DataFrame, reach: float = WHISKER_REACH) -> DataFrame:
+def box_stats(long: DataFrame, reach: float = WHISKER_REACH,
+              counts: DataFrame | None = None) -> DataFrame:
     """Quartiles, fences, whiskers (clamped to the box) and outlier count per column_name."""
-    counts = materialized(value_counts(long, "column_name", "value"))
+    if counts is None:
+        counts = materialized(value_counts(long, "column_name", "value"))
     quartiles = quantiles_from_counts(counts, "column_name", "value", QUARTILES,
                                       materialize=False)
     fenced = fences(quartiles, reach).drop("n")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from churnlab.functions.schema import NUMERIC_ATTRIBUTES
 from churnlab.operators import profile
+from churnlab.operators.ordered import materialized, value_counts
 from churnlab.sources.tables import CHURN_TRAIN_RAW, read_raw
 
 
@@ -64,10 +65,11 @@ def eda_profile_report(spark: SparkSession, root: str) -> DataFrame:
     inventory = profile.column_inventory(
         raw, {"non_null": profile.present_count, "nulls": profile.null_count})
     long = profile.long_values(raw, profile.numeric_column_names(raw))
-    stats = profile.describe(long).select(
+    counts = materialized(value_counts(long, "column_name", "value"))
+    stats = profile.describe(long, counts).select(
         "column_name", "mean", "std", "min", F.col("p25").alias("q1"),
         F.col("p50").alias("median"), F.col("p75").alias("q3"), "max")
-    boxes = profile.box_stats(long).select(
+    boxes = profile.box_stats(long, counts=counts).select(
         "column_name", "lower_whisker", "upper_whisker", "outliers")
     report = inventory.join(stats, on="column_name", how="left").join(
         boxes, on="column_name", how="left")
@@ -174,3 +176,41 @@ SELECT * FROM (VALUES
   ('churn', (SELECT COUNT(*) - COUNT(churn) FROM churn_train_raw))
 ) AS t(column_name, missing)
 """
+
+EDA_PROFILE_REPORT_SQL = _NUMERIC_LONG_CTE + """
+, inventory AS (
+  SELECT * FROM (VALUES (1, 'customerid', 'bigint'), (2, 'age', 'int'), (3, 'gender', 'string'),
+    (4, 'tenure', 'int'), (5, 'usage_frequency', 'int'), (6, 'support_calls', 'int'),
+    (7, 'payment_delay', 'int'), (8, 'subscription_type', 'string'),
+    (9, 'contract_length', 'string'), (10, 'total_spend', 'double'),
+    (11, 'last_interaction', 'int'), (12, 'churn', 'int'))
+  AS t(position, column_name, data_type)
+), texts AS (
+  SELECT 'gender' AS column_name, COUNT(gender) AS non_null, COUNT(*) - COUNT(gender) AS nulls
+  FROM churn_train_raw
+  UNION ALL SELECT 'subscription_type', COUNT(subscription_type),
+    COUNT(*) - COUNT(subscription_type) FROM churn_train_raw
+  UNION ALL SELECT 'contract_length', COUNT(contract_length),
+    COUNT(*) - COUNT(contract_length) FROM churn_train_raw
+), numbers AS (
+  SELECT column_name, COUNT(value) AS non_null, COUNT(*) - COUNT(value) AS nulls,
+         AVG(value) AS mean, STDDEV_SAMP(value) AS std, MIN(value) AS min, MAX(value) AS max
+  FROM long GROUP BY column_name
+), boxes AS (
+  SELECT f.column_name,
+         LEAST(MIN(value) FILTER (WHERE value >= lower_fence), ANY_VALUE(q1)) AS lower_whisker,
+         GREATEST(MAX(value) FILTER (WHERE value <= upper_fence), ANY_VALUE(q3)) AS upper_whisker,
+         COUNT(*) FILTER (WHERE value < lower_fence OR value > upper_fence) AS outliers
+  FROM fenced f JOIN long l USING (column_name)
+  WHERE value IS NOT NULL
+  GROUP BY f.column_name
+)
+SELECT i.position, i.column_name, i.data_type, COALESCE(n.non_null, t.non_null) AS non_null,
+       COALESCE(n.nulls, t.nulls) AS nulls, n.mean, n.std, n.min, q.q1, q.median, q.q3, n.max,
+       b.lower_whisker, b.upper_whisker, b.outliers
+FROM inventory i
+LEFT JOIN numbers n USING (column_name)
+LEFT JOIN texts t USING (column_name)
+LEFT JOIN quartiles q USING (column_name)
+LEFT JOIN boxes b USING (column_name)
+"""

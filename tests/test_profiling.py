@@ -17,6 +17,7 @@ CASES = [
     (profiling.iqr_outliers, profiling.IQR_OUTLIERS_SQL),
     (profiling.schema_info, profiling.SCHEMA_INFO_SQL),
     (profiling.null_counts, profiling.NULL_COUNTS_SQL),
+    (profiling.eda_profile_report, profiling.EDA_PROFILE_REPORT_SQL),
 ]
 
 
