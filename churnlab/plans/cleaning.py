@@ -150,3 +150,9 @@ SELECT customerid, v AS violations FROM (
   FROM churn_train_raw
 ) WHERE len(v) > 0
 """
+
+NORMALIZE_COLUMNS_SQL = """
+SELECT CAST(column_index AS INTEGER) AS position, column_name AS original_name,
+       replace(lower(trim(column_name)), ' ', '_') AS normalized_name
+FROM duckdb_columns() WHERE table_name = 'churn_train_raw'
+"""

@@ -17,6 +17,7 @@ CASES = [
     (cleaning.numeric_columns, cleaning.NUMERIC_COLUMNS_SQL),
     (cleaning.preview_head, cleaning.PREVIEW_HEAD_SQL),
     (cleaning.domain_violations, cleaning.DOMAIN_VIOLATIONS_SQL),
+    (cleaning.normalize_columns, cleaning.NORMALIZE_COLUMNS_SQL),
 ]
 
 
