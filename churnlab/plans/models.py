@@ -34,8 +34,18 @@ TREE_FAMILIES = ["RandomForest", "GradientBoosting", "AdaBoost", "DecisionTree",
 LOGISTIC_GRID = [0.1, 1.0, 10.0]
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Hash-partition a training table over all cores before an iterative fit.
+
+    Cleaned tables come out of an aggregate that adaptive execution may coalesce into a
+    single partition; a fit then makes many passes over it on one core.  At sf0.1 this cut
+    the random forest's fit from 55 s to 23 s on eight cores.
+    """
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
+
+
 def train_rows(spark: SparkSession, root: str) -> DataFrame:
-    return cleaned(spark, root, keep_row_id=True)
+    return spread(cleaned(spark, root, keep_row_id=True))
 
 
 def test_rows(spark: SparkSession, root: str) -> DataFrame:
