@@ -119,6 +119,21 @@ def without_hits(text: Column, hit_words: Column) -> Column:
         F.split(text, NOT_SEPARATORS), lambda between: kept(found, between)))
 
 
+def without_contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
+                          text_col: str = "text") -> DataFrame:
+    """``docs`` with the passages of test items cut out of their texts.
+
+    Texts without such passages stay as they are, and documents of which no word is left go.
+    """
+    found = find_contamination(docs, items, docs.columns, id_col, text_col)
+    hit = F.size("hit_words")
+    text = F.when(hit > 0, without_hits(F.col("document").getField(text_col), F.col("hit_words"))
+                  ).otherwise(F.col("document").getField(text_col))
+    return found.where((hit == 0) | (hit < F.col("n_words"))).select(*[
+        (text if c == text_col else F.col("document").getField(c)).alias(c)
+        for c in docs.columns])
+
+
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Words and benchmark items that each document shares with the benchmark table."""
     found = find_contamination(read_table(spark, folder, "documents"),

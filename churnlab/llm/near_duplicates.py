@@ -173,6 +173,24 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                                                "component_id")
 
 
+def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                            shingle: int = SHINGLE_WORDS, most_bits: int = MAX_BITS) -> DataFrame:
+    """``docs`` with one row of every near-duplicate group, that with the smallest id.
+
+    Where that id is repeated, one of its rows stays.  Rows with a NULL id can't stand for a
+    group, and stay.
+    """
+    groups = written_once(near_duplicates(docs, id_col, text_col, shingle, most_bits), "groups")
+    surplus = groups.where(F.col(id_col) != F.col("component_id")).select(
+        F.col(id_col).alias("surplus")).distinct()
+    kept = docs.join(surplus, docs[id_col] == surplus["surplus"], "left_anti")
+    n, distinct = groups.agg(F.count(id_col), F.count_distinct(id_col)).first()
+    if n == distinct:
+        return kept
+    return kept.where(F.col(id_col).isNotNull()).dropDuplicates([id_col]).unionByName(
+        kept.where(F.col(id_col).isNull()))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     found = near_duplicates(read_table(spark, folder, "documents"))

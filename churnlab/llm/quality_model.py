@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from churnlab.llm.text import type_of, written_once
 from churnlab.sources.tables import read_table
 
-STEPS = 15
+STEPS = 20
 CONVERGED = 1e-4
-REGULARISATION = 1e-3
+REGULARISATION = 1e-4
 GOOD_FROM = 0.3
 #: The prior where no labelled document tells it.
 DEFAULT_PRIOR = 0.5

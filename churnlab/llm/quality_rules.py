@@ -123,7 +123,7 @@ def js_distance(counts: Column, usual: Column) -> Column:
 
     total = F.aggregate(counts, F.lit(0), lambda a, n: a + n)
     divergence = let(total, lambda n: F.aggregate(
-        F.zip_with(F.transform(counts, lambda c: c / n), usual, part),
+        F.zip_with(F.transform(counts, lambda c: c / F.greatest(n, F.lit(1))), usual, part),
         F.lit(0.0), lambda a, x: a + x))
     return F.sqrt(F.greatest(divergence, F.lit(0.0)))
 
