@@ -1,8 +1,9 @@
-"""Token ids of whole texts by a byte-level BPE file, one pre-token at a time.
+"""Pre-tokens and token ids of texts by a byte-level BPE file.
 
 A byte-level BPE tokenizer first splits a text into pre-tokens and then merges bytes within
-each of them.  Natural text repeats its pre-tokens, so their ids are looked up in a
-dictionary and the library runs only for pre-tokens it has not seen lately.
+each of them.  Token counts need only the pre-tokens, whose sizes are remembered.  Ids of whole
+texts come from ``tiktoken``, which runs the same merges several times faster than the library
+that the file belongs to.  Both agree with that library on every text.
 """
 
 from __future__ import annotations
@@ -10,16 +11,18 @@ from __future__ import annotations
 import functools
 import json
 import re
-import struct
+import sys
 import unicodedata
+from array import array
 from collections.abc import Callable
 
-#: Pre-tokens remembered per Python worker before the dictionary starts afresh.
+#: Pre-tokens remembered per Python worker; as many older ones are kept for a while.
 REMEMBERED = 500_000
 #: Texts up to this code point are split by ``re``, others by the library's own splitter.
 LATIN_END = 0x24F
 CONTRACTIONS = "'(?:s|t|re|ve|m|ll|d)"
 WHITE_SPACE = "\\t-\\r \\x85\\xa0"
+SPLIT = r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 def _latin_class(kind: str) -> str:
@@ -37,16 +40,21 @@ def _byte_letters() -> dict[int, int]:
 
 
 class Remembered(dict):
-    """A dictionary that computes what it lacks and starts afresh when it is full."""
+    """A dictionary that computes what it lacks and forgets what it has not met for long."""
 
     def __init__(self, compute: Callable[[str], object]):
         super().__init__()
         self.compute = compute
+        self.older: dict = {}
 
     def __missing__(self, key: str):
         if len(self) >= REMEMBERED:
+            self.older = dict(self)
             self.clear()
-        value = self[key] = self.compute(key)
+        value = self.older.get(key)
+        if value is None:
+            value = self.compute(key)
+        self[key] = value
         return value
 
 
@@ -73,8 +81,24 @@ class ByteLevelTokenizer:
             f"{CONTRACTIONS}| ?[{letter}]+| ?[{number}]+| ?[^{WHITE_SPACE}{letter}{number}]+"
             f"|[{WHITE_SPACE}]+(?![^{WHITE_SPACE}])|[{WHITE_SPACE}]+").findall
         self.beyond_latin = re.compile(f"[^\\x00-{chr(LATIN_END)}]").search
-        self.packed = Remembered(self._packed_ids)
-        self.counts = Remembered(lambda piece: len(self.packed[piece]) // 4)
+        self.counts = Remembered(self._count)
+        self.vocabulary = settings["model"]["vocab"]
+        self.merges = settings["model"]["merges"]
+
+    @functools.cached_property
+    def fast(self):
+        """The same merges in ``tiktoken``, which ranks them by the ids they give."""
+        import tiktoken
+
+        pairs = (m if isinstance(m, list) else m.split(" ") for m in self.merges)
+        made = [self.vocabulary["".join(pair)] for pair in pairs]
+        if made != sorted(made):
+            raise ValueError("the ids don't follow the order of merges")
+        letters = {chr(self.byte_letters.get(b, b)): b for b in range(256)}
+        ranks = {bytes(map(letters.__getitem__, token)): rank
+                 for token, rank in self.vocabulary.items() if token not in self.special}
+        return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks,
+                                 special_tokens={})
 
     def pieces(self, text: str) -> list[str]:
         """The pre-tokens of ``text``; a special token's string is a piece of its own."""
@@ -90,17 +114,22 @@ class ByteLevelTokenizer:
         found = self.library.pre_tokenizer.pre_tokenize_str(text)
         return [text[start:stop] for _, (start, stop) in found]
 
-    def _packed_ids(self, piece: str) -> bytes:
+    def _count(self, piece: str) -> int:
         if piece in self.special:
-            ids = [self.special[piece]]
-        else:
-            mapped = piece.encode().decode("latin-1").translate(self.byte_letters)
-            ids = [token.id for token in self.library.model.tokenize(mapped)]
-        return struct.pack(f"<{len(ids)}I", *ids)
+            return 1
+        mapped = piece.encode().decode("latin-1").translate(self.byte_letters)
+        return 1 if mapped in self.vocabulary else len(self.library.model.tokenize(mapped))
 
     def packed_ids(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
-        return b"".join(map(self.packed.__getitem__, self.pieces(text)))
+        if self.beyond_latin(text) or any(s in text for s in self.special):
+            ids = self.library.encode(text, add_special_tokens=False).ids
+        else:
+            ids = self.fast.encode_ordinary(text)
+        packed = array("I", ids)
+        if sys.byteorder == "big":
+            packed.byteswap()
+        return packed.tobytes()
 
 
 @functools.lru_cache(maxsize=2)
