@@ -22,6 +22,7 @@ from churnlab.models.stages import (
 )
 from churnlab.models.store import load_model, load_signature, save_model, score
 from churnlab.operators.scaling import column_stats, scaled_long, stratified_folds
+from churnlab.operators.ordered import materialized
 from churnlab.operators.segments import attach_totals
 from churnlab.operators.tuning import best_candidate, cross_validate, mean_scores
 from churnlab.plans.common import (
@@ -31,17 +32,23 @@ from churnlab.session import scratch_path
 from churnlab.sources.tables import CHURN_TEST_RAW
 
 TREE_FAMILIES = ["RandomForest", "GradientBoosting", "AdaBoost", "DecisionTree", "XGBoost"]
+#: Partitions of a table that a model is fitted on: at least so many, of at most so many rows.
+MIN_FIT_PARTITIONS = 8
+FIT_PARTITION_ROWS = 200_000
 LOGISTIC_GRID = [0.1, 1.0, 10.0]
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Hash-partition a training table over all cores before an iterative fit.
+    """A training table laid out for an iterative fit, in a way that only its rows decide.
 
-    Cleaned tables come out of an aggregate that adaptive execution may coalesce into a
-    single partition; a fit then makes many passes over it on one core.  At sf0.1 this cut
-    the random forest's fit from 55 s to 23 s on eight cores.
+    Random forests draw their samples per partition, so partitions follow from a hash of the
+    rows and from their number, not from the cores of the machine.  The result is
+    checkpointed: a fit makes many passes and should not clean the raw table in each.
     """
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
+    cleaned_rows = materialized(df)
+    partitions = max(MIN_FIT_PARTITIONS, -(-cleaned_rows.count() // FIT_PARTITION_ROWS))
+    return materialized(cleaned_rows.repartition(partitions, F.xxhash64(*df.columns))
+                        .sortWithinPartitions(*df.columns))
 
 
 def train_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -60,7 +67,7 @@ def logistic_pipeline(c: float = 1.0) -> Pipeline:
 
 def logistic_regression(spark: SparkSession, root: str, c: float = 1.0) -> DataFrame:
     """Coefficients (on scaled features) and intercept of the balanced logistic regression."""
-    model = logistic_pipeline(c).fit(onehot_rows(spark, root))
+    model = logistic_pipeline(c).fit(spread(onehot_rows(spark, root)))
     fitted = model.stages[2]
     rows = [(f, float(w)) for f, w in zip(ONEHOT_FEATURES, fitted.coefficients.toArray())]
     rows.append(("intercept", float(fitted.intercept)))
@@ -177,7 +184,7 @@ def model_save_load(spark: SparkSession, root: str, path: str | None = None) ->
     model = naive_bayes_pipeline().fit(train)
     save_model(model, target, CategoryIndicators().transform(train))
     fresh = spark.newSession()
-    loaded = load_model(target)
+    loaded = load_model(target, fresh)
     signature = load_signature(fresh, target)
     before = model.transform(test_rows(spark, root)).select(
         *train.columns, F.col("p_churn").alias("p_before"))

@@ -147,3 +147,11 @@ def test_first_stump_matches_numpy(spark):
     assert dict((n, v) for n, v in tree["leaves"])[2] == pytest.approx(best[3])
     scored = model.transform(df).collect()
     assert all(0.0 <= r["p_churn"] <= 1.0 for r in scored)
+
+
+def test_fit_layout_follows_from_the_rows_alone(spark):
+    from churnlab.plans.models import spread
+
+    rows = spark.range(500).selectExpr("id % 90 AS a", "id * 7 AS b")
+    one = spread(rows.repartition(3)).rdd.glom().collect()
+    assert one == spread(rows.repartition(5)).rdd.glom().collect()
