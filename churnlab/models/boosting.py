@@ -55,11 +55,22 @@ def training_table(binned: DataFrame, partitions: int = 0) -> DataFrame:
 
 
 def quantile_edges(df: DataFrame, features: list[str], max_bins: int) -> list[list[float]]:
-    """Sorted distinct cut points per feature from one approximate-quantile pass."""
+    """Sorted cut points per feature: between all its values if they are few, else quantiles.
+
+    Quantiles alone would miss the rare level of an indicator, so a feature with fewer distinct
+    values than bins is cut at each of them.
+    """
+    distinct = df.agg(*[F.approx_count_distinct(F.col(f).cast("double"), 0.02)
+                        for f in features]).first()
+    few = [n <= 0.9 * max_bins for n in distinct]
     probabilities = [i / max_bins for i in range(1, max_bins)]
-    row = df.agg(*[F.percentile_approx(F.col(f).cast("double"), probabilities, 100000)
-                   for f in features]).first()
-    return [sorted({float(v) for v in (row[i] or [])}) for i in range(len(features))]
+    row = df.agg(*[
+        F.collect_set(F.col(f).cast("double")) if listed
+        else F.percentile_approx(F.col(f).cast("double"), probabilities, 100000)
+        for f, listed in zip(features, few)]).first()
+    found = [sorted({float(v) for v in (values or [])}) for values in row]
+    # The lowest value needs no cut: nothing lies below it.
+    return [values[1:] if listed else values for values, listed in zip(found, few)]
 
 
 def bin_columns(df: DataFrame, features: list[str], edges: list[list[float]]) -> DataFrame:

@@ -64,15 +64,15 @@ def classifier_stage(family: str, seed: int = 42):
     if family == "RandomForest":
         return RandomForestClassifier(featuresCol="features", labelCol="churn",
                                       weightCol="weight", featureSubsetStrategy="3",
-                                      impurity="gini", bootstrap=True, maxBins=64, seed=seed)
+                                      impurity="gini", bootstrap=True, maxBins=256, seed=seed)
     if family == "GradientBoosting":
         return GBTClassifier(featuresCol="features", labelCol="churn", maxDepth=3,
-                             lossType="logistic", maxBins=64, seed=seed)
+                             lossType="logistic", maxBins=256, seed=seed)
     if family == "AdaBoost":
         return StumpBoostClassifier()
     if family == "DecisionTree":
         return DecisionTreeClassifier(featuresCol="features", labelCol="churn",
-                                      weightCol="weight", impurity="gini", maxBins=64, seed=seed)
+                                      weightCol="weight", impurity="gini", maxBins=256, seed=seed)
     if family == "XGBoost":
         return NewtonBoostClassifier(positiveWeight=BOOSTER_POSITIVE_WEIGHT)
     if family == "NaiveBayes":

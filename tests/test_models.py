@@ -155,3 +155,12 @@ def test_fit_layout_follows_from_the_rows_alone(spark):
     rows = spark.range(500).selectExpr("id % 90 AS a", "id * 7 AS b")
     one = spread(rows.repartition(3)).rdd.glom().collect()
     assert one == spread(rows.repartition(5)).rdd.glom().collect()
+
+
+def test_rare_level_of_an_indicator_gets_a_cut(spark):
+    from churnlab.models.boosting import quantile_edges
+
+    rows = spark.range(2000).selectExpr("CAST(id % 100 = 0 AS INT) AS rare", "id AS many",
+                                        "1 AS constant")
+    rare, many, constant = quantile_edges(rows, ["rare", "many", "constant"], 64)
+    assert rare == [1.0] and constant == [] and len(many) == 63
