@@ -1,57 +1,46 @@
 """Histogram-based boosted trees as Spark ML estimators.
 
-Two boosters MLlib does not offer share one core:
+Three boosters share one core:
 
 * ``StumpBoostClassifier``: real-valued boosting of weighted Gini stumps (SAMME.R).
+* ``GradientBoostClassifier``: first-order boosting of regression trees on log-loss.
 * ``NewtonBoostClassifier``: second-order boosting of depth-limited trees on gradient and
   hessian sums, with an L2 leaf penalty and a minimum child hessian.
 
-Features are cut once into quantile bins and cached.  Each tree level is then one grouped
-aggregate over (node, feature, bin) with map-side combining; only that histogram — nodes x
-features x bins, independent of the row count — comes back to the driver, where the best
-split per node is chosen.  Row weights and margins are column expressions over the cached
-bins; the running margin is checkpointed every few trees so the plan stays small.
+Features are cut once into bins.  The binned rows are kept as blocks of NumPy arrays together
+with their running margins, which is why the core works on an RDD: it makes hundreds of passes,
+and each must cost little more than reading the blocks.  A tree level is one pass that sums the
+booster's statistics per (node, feature, bin).  Only these sums come back to the driver, which
+chooses the best split of each node; their size doesn't depend on the number of rows.  Several
+learning rates are fitted in the same passes.
 """
 
 from __future__ import annotations
 
 import json
 import math
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark import keyword_only
+import pandas as pd
+import pyarrow as pa
+from pyspark import RDD, StorageLevel, keyword_only
 from pyspark.ml import Estimator, Model
-from pyspark.ml.feature import Bucketizer
 from pyspark.ml.param import Params, TypeConverters
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlab.functions.schema import ONEHOT_FEATURES
 from churnlab.models.stages import _param, _Persistable
-from churnlab.session import scratch_path
 
 EPS = float(np.finfo(float).eps)
-
-
-def training_table(binned: DataFrame, partitions: int = 0) -> DataFrame:
-    """The binned training rows, written to the shared folder and read in a private session.
-
-    Boosting runs many small aggregates over the same table; the private session plans
-    them without adaptive re-planning.  A histogram's size depends on nodes, features and
-    bins, not on the row count, so its shuffle needs few partitions: ``partitions``, or when
-    0, one per 16 input partitions (at least 2, at most 64).  The caller's session settings
-    are left as they are.
-    """
-    spark = binned.sparkSession
-    path = scratch_path(spark, "boosting")
-    binned.write.parquet(path)
-    private = spark.newSession()
-    table = private.read.parquet(path)
-    if partitions <= 0:
-        partitions = min(64, max(2, table.rdd.getNumPartitions() // 16))
-    private.conf.set("spark.sql.adaptive.enabled", "false")
-    private.conf.set("spark.sql.shuffle.partitions", str(partitions))
-    return table
+#: Rows that a task of a pass works on, where the table has enough of them.
+TASK_ROWS = 25_000
+#: Partitions whose sums the driver adds up itself; more are first added up in tasks.
+DIRECT_PARTITIONS = 32
+#: Trees after which margins are computed anew from the binned rows, so lineage stays short.
+RENEWED_TREES = 20
 
 
 def quantile_edges(df: DataFrame, features: list[str], max_bins: int) -> list[list[float]]:
@@ -73,117 +62,242 @@ def quantile_edges(df: DataFrame, features: list[str], max_bins: int) -> list[li
     return [values[1:] if listed else values for values, listed in zip(found, few)]
 
 
-def bin_columns(df: DataFrame, features: list[str], edges: list[list[float]]) -> DataFrame:
-    """Adds ``__b<j>``: the number of cut points of feature j at or below the value."""
-    splits = [[-math.inf, *e, math.inf] for e in edges]
-    bucketizer = Bucketizer(splitsArray=splits, inputCols=list(features),
-                            outputCols=[f"__bf{j}" for j in range(len(features))],
-                            handleInvalid="keep")
-    binned = bucketizer.transform(df)
-    return binned.withColumns({f"__b{j}": F.col(f"__bf{j}").cast("int")
-                               for j in range(len(features))}).drop(
-        *[f"__bf{j}" for j in range(len(features))])
-
-
-def histogram(binned: DataFrame, n_features: int, node: Column, frontier: list[int],
-              stats: dict[str, Column], n_bins: int) -> tuple[dict[int, int], np.ndarray]:
-    """Sums of ``stats`` per (frontier node, feature, bin) as a dense array.
+class Tree:
+    """A binary tree in arrays: node n has the children 2n and 2n + 1, and the root is 1.
 
-    Returns the node -> row position map and an array of shape
-    (nodes, features, bins, stats).
+    A row goes left where its value of ``feature`` is below ``limit``; a leaf has feature -1.
     """
-    routed = binned.withColumn("__node", node).where(F.col("__node").isin(frontier))
-    cells = F.array(*[F.struct(F.lit(j).alias("__f"), F.col(f"__b{j}").alias("__bin"))
-                      for j in range(n_features)])
-    exploded = routed.select("__node", *[s.alias(n) for n, s in stats.items()],
-                             F.inline(cells))
-    hist = exploded.groupBy("__node", "__f", "__bin").agg(
-        *[F.sum(n).alias(n) for n in stats]).collect()
-    position = {n: i for i, n in enumerate(frontier)}
-    dense = np.zeros((len(frontier), n_features, n_bins, len(stats)))
-    if hist:
-        cells = np.array([(position[r[0]], r[1], r[2]) for r in hist], dtype=int)
-        dense[cells[:, 0], cells[:, 1], cells[:, 2]] = np.array(
-            [[float(r[3 + i] or 0.0) for i in range(len(stats))] for r in hist])
-    return position, dense
-
-
-def _valid_cuts(edges: list[list[float]], n_bins: int) -> np.ndarray:
-    """mask[f, b]: cutting after bin b of feature f is a real split."""
-    mask = np.zeros((len(edges), n_bins), dtype=bool)
-    for j, e in enumerate(edges):
-        mask[j, :len(e)] = True
-    return mask
-
-
-def route(splits: dict[int, tuple], node: int, leaf_value, on_bins: bool,
-          features: list[str]) -> Column:
-    """Nested CASE walking a tree from ``node``; leaves give ``leaf_value(node)``."""
-    if node not in splits:
-        return leaf_value(node)
-    j, b, threshold = splits[node]
-    go_left = (F.col(f"__b{j}") <= F.lit(b)) if on_bins else (
-        F.col(features[j]) < F.lit(threshold))
-    return F.when(go_left, route(splits, 2 * node, leaf_value, on_bins, features)).otherwise(
-        route(splits, 2 * node + 1, leaf_value, on_bins, features))
-
-
-def tree_value(tree: dict, on_bins: bool, features: list[str]) -> Column:
-    splits = {int(n): (int(j), int(b), float(t)) for n, j, b, t in tree["splits"]}
-    leaves = {int(n): float(v) for n, v in tree["leaves"]}
-    return route(splits, 1, lambda n: F.lit(leaves.get(n, 0.0)), on_bins, features)
-
-
-def tree_arrays(trees: list[dict], depth: int) -> list[dict]:
-    """Trees as node-indexed arrays (feature, threshold, value); feature -1 marks a leaf."""
-    size = 2 ** (depth + 1)
-    out = []
-    for tree in trees:
-        feature, threshold, value = [-1] * size, [0.0] * size, [0.0] * size
-        for n, j, _, t in tree["splits"]:
-            feature[int(n)], threshold[int(n)] = int(j), float(t)
-        for n, v in tree["leaves"]:
-            value[int(n)] = float(v)
-        out.append({"f": feature, "t": threshold, "v": value})
-    return out
-
-
-def forest_margin(trees: list[dict], features: list[str]) -> Column:
-    """Sum of tree values as one compact expression, whatever the number of trees.
-
-    The trees are a constant array; each row walks every tree from the root for at most
-    ``depth`` steps (a value below a threshold goes to child 2n, otherwise 2n + 1).
-    """
-    if not trees:
-        return F.lit(0.0)
-    depth = max(max((len(bin(int(n))) - 3 for n, *_ in t["leaves"]), default=0)
-                for t in trees)
-    depth = max(depth, 1)
-    schema = "array<struct<f:array<int>,t:array<double>,v:array<double>>>"
-    forest = F.from_json(F.lit(json.dumps(tree_arrays(trees, depth))), schema)
-    x = F.array(*[F.col(f).cast("double") for f in features])
-
-    def walk(tree):
-        def step(node, _):
-            j = tree["f"][node]
-            return F.when(j < 0, node).when(
-                F.coalesce(x[j] < tree["t"][node], F.lit(False)), node * 2).otherwise(node * 2 + 1)
-        leaf = F.aggregate(F.sequence(F.lit(1), F.lit(depth)), F.lit(1), step)
-        return tree["v"][leaf]
-
-    return F.aggregate(forest, F.lit(0.0), lambda acc, tree: acc + walk(tree))
+
+    def __init__(self, depth: int):
+        self.depth = depth
+        self.feature = np.full(2 << depth, -1)
+        self.limit = np.zeros(2 << depth)
+        self.value = np.zeros(2 << depth)
+
+    def leaves(self, rows: np.ndarray) -> np.ndarray:
+        """The node that each row of a matrix of feature values ends in."""
+        node, number = np.ones(len(rows), np.int64), np.arange(len(rows))
+        for _ in range(self.depth):
+            feature = self.feature[node]
+            right = ~(rows[number, feature] < self.limit[node])
+            node = np.where(feature < 0, node, 2 * node + right)
+        return node
+
+    def values(self, rows: np.ndarray) -> np.ndarray:
+        return self.value[self.leaves(rows)]
+
+
+def scoring_tree(tree: dict) -> Tree:
+    """A fitted tree, as the models save it, on the features' own values."""
+    nodes = [int(n) for n, *_ in tree["leaves"]]
+    found = Tree(max(nodes, default=1).bit_length() - 1)
+    for n, feature, _, threshold in tree["splits"]:
+        found.feature[int(n)], found.limit[int(n)] = feature, threshold
+    for n, value in tree["leaves"]:
+        found.value[int(n)] = value
+    return found
+
+
+@dataclass
+class Forest:
+    """Trees grown so far with one learning rate: on bins, and as the models save them."""
+
+    rate: float
+    gains: np.ndarray
+    shift: float = 0.0
+    grown: list[Tree] = field(default_factory=list)
+    saved: list[dict] = field(default_factory=list)
+
+
+class Bins:
+    """Where each feature's bins lie in one common row of cells."""
+
+    def __init__(self, edges: list[list[float]]):
+        self.edges = [np.array(e) for e in edges]
+        self.starts = np.cumsum([0, *[len(e) + 1 for e in edges]])
+        self.cells = int(self.starts[-1])
+        self.feature = np.repeat(np.arange(len(edges)), np.diff(self.starts))
+        #: Nothing lies right of a feature's last bin.
+        self.can_cut = np.ones(self.cells, bool)
+        self.can_cut[self.starts[1:] - 1] = False
+
+    def of(self, columns: Sequence[np.ndarray]) -> np.ndarray:
+        return np.column_stack([start + np.searchsorted(e, c, "right") for start, e, c in zip(
+            self.starts, self.edges, columns)]).astype(np.int32)
+
+    def left_sums(self, sums: np.ndarray) -> np.ndarray:
+        """Running sums over the bins of each feature (cells are on the second axis)."""
+        return np.concatenate([np.cumsum(sums[:, a:b], axis=1) for a, b in zip(
+            self.starts, self.starts[1:])], axis=1)
+
+
+def training_blocks(rows: DataFrame, features: list[str], label: str, bins: Bins) -> RDD:
+    """Blocks of (cells, labels) of the rows that have a label."""
+    slim = rows.where(F.col(label).isNotNull()).select(
+        *[F.col(f).cast("double") for f in features], F.col(label).cast("double"))
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            *columns, y = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
+            yield pa.RecordBatch.from_arrays([pa.array([bins.of(columns).tobytes()]),
+                                              pa.array([y.tobytes()])], ["cells", "labels"])
+
+    def unpacked(row) -> tuple[np.ndarray, np.ndarray]:
+        return (np.frombuffer(row[0], np.int32).reshape(-1, len(features)),
+                np.frombuffer(row[1], np.float64))
+
+    tasks = max(1, -(-slim.count() // TASK_ROWS))
+    return slim.coalesce(tasks).mapInArrow(packed, "cells binary, labels binary").rdd.map(unpacked)
+
+
+def level_sums(blocks: RDD, booster: _Booster, trees: list[Tree], open_nodes: list[list[int]],
+               shifts: list[float], cells: int) -> np.ndarray:
+    """Statistics per (open node, cell) of the trees being grown, one after the other."""
+    places, n_nodes = [], 0
+    for tree, nodes in zip(trees, open_nodes):
+        place = np.full(len(tree.feature), -1)
+        place[nodes] = np.arange(n_nodes, n_nodes + len(nodes))
+        places.append(place)
+        n_nodes += len(nodes)
+    statistics = booster.statistics()
+
+    def summed(part: Iterator[tuple]) -> Iterator[np.ndarray]:
+        total = 0.0
+        for found, y, margins in part:
+            for tree, place, margin, shift in zip(trees, places, margins, shifts):
+                at = place[tree.leaves(found)]
+                kept = at >= 0
+                index = (at[kept, None] * cells + found[kept]).ravel()
+                total = total + np.stack([
+                    np.bincount(index, np.repeat(s, found.shape[1]), n_nodes * cells)
+                    for s in statistics(y[kept], margin[kept], shift)])
+        if not np.isscalar(total):
+            yield total
+
+    depth = 1 if blocks.getNumPartitions() <= DIRECT_PARTITIONS else 2
+    total = blocks.mapPartitions(summed).treeReduce(np.add, depth)
+    return np.moveaxis(total.reshape(len(total), n_nodes, cells), 0, 2)
 
 
 class _BoostParams(Params):
     featureCols = _param("featureCols", "feature columns", TypeConverters.toListString)
     labelCol = _param("labelCol", "0/1 label column", TypeConverters.toString)
     numRounds = _param("numRounds", "boosting rounds (trees)", TypeConverters.toInt)
-    maxBins = _param("maxBins", "quantile bins per feature", TypeConverters.toInt)
-    checkpointInterval = _param("checkpointInterval", "trees between margin checkpoints",
-                                TypeConverters.toInt)
-    histogramPartitions = _param("histogramPartitions",
-                                 "shuffle partitions of a histogram (0: from the input size)",
-                                 TypeConverters.toInt)
+    maxBins = _param("maxBins", "bins per feature", TypeConverters.toInt)
+    learningRate = _param("learningRate", "shrinkage per tree", TypeConverters.toFloat)
+    maxDepth = _param("maxDepth", "maximum tree depth", TypeConverters.toInt)
+
+
+class _Booster(Estimator, _BoostParams, _Persistable):
+    """What the boosters share; each defines its statistics, gains and leaf values.
+
+    Sums of statistics have them on the last axis.
+    """
+
+    #: A split must gain more than this.
+    least_gain = 1e-12
+
+    def statistics(self):
+        """A function of (labels, margins, shift) that returns the arrays to sum."""
+        raise NotImplementedError
+
+    def gain(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """What a split into these sums gains; not finite where it isn't allowed."""
+        raise NotImplementedError
+
+    def leaf(self, sums: np.ndarray) -> float:
+        raise NotImplementedError
+
+    def shift(self, leaves: list[tuple[np.ndarray, float]]) -> float:
+        """What a tree with these leaves adds to the shift of the statistics."""
+        return 0.0
+
+    def start(self, blocks: RDD) -> float:
+        """The margin before the first tree."""
+        return 0.0
+
+    def model(self, forest: Forest, start: float) -> _BoostedModel:
+        raise NotImplementedError
+
+    def _fit(self, dataset: DataFrame) -> _BoostedModel:
+        return self.fit_rates(dataset, [self.getOrDefault(self.learningRate)])[0]
+
+    def fit_rates(self, dataset: DataFrame, rates: Sequence[float]) -> list[_BoostedModel]:
+        """One model per learning rate, all grown in the same passes over the rows."""
+        features = self.getOrDefault(self.featureCols)
+        label = self.getOrDefault(self.labelCol)
+        bins = Bins(quantile_edges(dataset, features, self.getOrDefault(self.maxBins)))
+        rows = training_blocks(dataset, features, label, bins).persist(StorageLevel.MEMORY_AND_DISK)
+        start = self.start(rows)
+        forests = [Forest(rate, np.zeros(len(features))) for rate in rates]
+
+        def with_margins(block: tuple) -> tuple:
+            return *block, [np.full(len(block[1]), start) for _ in rates]
+
+        current = rows.map(with_margins).persist(StorageLevel.MEMORY_AND_DISK)
+        spent: list[RDD] = []
+        for number in range(1, self.getOrDefault(self.numRounds) + 1):
+            self._grow(current, forests, bins)
+            renewed = number % RENEWED_TREES == 0
+            latest = [f.grown[:] if renewed else f.grown[-1:] for f in forests]
+
+            def moved(block: tuple, latest=latest) -> tuple:
+                found, y, margins = block
+                return found, y, [m + sum(t.values(found) for t in trees)
+                                  for m, trees in zip(margins, latest)]
+
+            before = current
+            current = (rows.map(with_margins) if renewed else before).map(moved).persist(
+                StorageLevel.MEMORY_AND_DISK)
+            spent.append(before)
+            if len(spent) > 1:  # the pass that read it has filled the cache of the next one
+                spent.pop(0).unpersist()
+        for blocks in (*spent, current, rows):
+            blocks.unpersist()
+        return [self.model(forest, start) for forest in forests]
+
+    def _grow(self, blocks: RDD, forests: list[Forest], bins: Bins) -> None:
+        """Add a tree to every forest, level by level."""
+        depth = self.getOrDefault(self.maxDepth)
+        trees = [Tree(depth) for _ in forests]
+        splits: list[list] = [[] for _ in forests]
+        leaves: list[dict[int, np.ndarray]] = [{} for _ in forests]
+        open_nodes = [[1] for _ in forests]
+        for level in range(depth):
+            if not any(open_nodes):
+                break
+            sums = level_sums(blocks, self, trees, open_nodes, [f.shift for f in forests], bins.cells)
+            left = bins.left_sums(sums)
+            total = left[:, bins.starts[1] - 1]
+            with np.errstate(divide="ignore", invalid="ignore"):
+                gains = self.gain(left, total[:, None] - left)
+            gains = np.where(bins.can_cut & np.isfinite(gains), gains, -np.inf)
+            at = 0
+            for i, forest in enumerate(forests):
+                following = []
+                for node in open_nodes[i]:
+                    cell = int(np.argmax(gains[at]))
+                    if gains[at, cell] > self.least_gain:
+                        feature = int(bins.feature[cell])
+                        cut = cell - int(bins.starts[feature])
+                        trees[i].feature[node], trees[i].limit[node] = feature, cell + 1
+                        splits[i].append([node, feature, cut, float(bins.edges[feature][cut])])
+                        forest.gains[feature] += gains[at, cell]
+                        leaves[i][2 * node] = left[at, cell]
+                        leaves[i][2 * node + 1] = total[at] - left[at, cell]
+                        leaves[i].pop(node, None)
+                        following += [2 * node, 2 * node + 1]
+                    else:
+                        leaves[i][node] = total[at]
+                    at += 1
+                open_nodes[i] = following
+        for forest, tree, split, ends in zip(forests, trees, splits, leaves):
+            for node, found in ends.items():
+                tree.value[node] = forest.rate * self.leaf(found)
+            forest.shift += self.shift([(found, tree.value[n]) for n, found in ends.items()])
+            forest.grown.append(tree)
+            forest.saved.append({"splits": split,
+                                 "leaves": [[n, float(tree.value[n])] for n in ends]})
 
 
 class _BoostedModel(Model, _Persistable):
@@ -196,18 +310,35 @@ class _BoostedModel(Model, _Persistable):
     def tree_list(self) -> list[dict]:
         return json.loads(self.getOrDefault(self.trees))
 
-    def margin(self) -> Column:
-        return forest_margin(self.tree_list(), self.getOrDefault(self.featureCols))
-
-    def probability(self) -> Column:
+    def log_odds(self) -> tuple[float, float]:
+        """(a, b) so that the log-odds of churn are a + b * the sum of the trees."""
         raise NotImplementedError
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        scored = dataset.withColumn("p_churn", self.probability())
+        trees = [scoring_tree(t) for t in self.tree_list()]
+        base, factor = self.log_odds()
+
+        @F.pandas_udf("double")
+        def probability(*columns: pd.Series) -> pd.Series:
+            rows = np.column_stack([c.to_numpy(float) for c in columns])
+            total = sum((t.values(rows) for t in trees), np.zeros(len(rows)))
+            return pd.Series(sigmoid(base + factor * total))
+
+        features = [F.col(f).cast("double") for f in self.getOrDefault(self.featureCols)]
+        scored = dataset.withColumn("p_churn", probability(*features))
         return scored.withColumn("prediction", (F.col("p_churn") > 0.5).cast("int"))
 
 
-class StumpBoostClassifier(Estimator, _BoostParams, _Persistable):
+def sigmoid(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(x, -700, 700)))
+
+
+def shares(values: np.ndarray) -> list[float]:
+    """The values divided by their sum; all zero if there is nothing to divide."""
+    return [float(v) for v in values / (values.sum() or 1.0)]
+
+
+class StumpBoostClassifier(_Booster):
     """Real AdaBoost (SAMME.R) over weighted Gini stumps, learning rate 1.
 
     Each round's stump leaf gives h = 0.5 * ln(p / (1 - p)) with p its weighted churn
@@ -217,61 +348,35 @@ class StumpBoostClassifier(Estimator, _BoostParams, _Persistable):
 
     @keyword_only
     def __init__(self, featureCols: list[str] | None = None, labelCol: str = "churn",
-                 numRounds: int = 50, maxBins: int = 64, checkpointInterval: int = 10,
-                 histogramPartitions: int = 0):
+                 numRounds: int = 50, maxBins: int = 256):
         super().__init__()
         self._setDefault(featureCols=list(ONEHOT_FEATURES), labelCol="churn", numRounds=50,
-                         maxBins=64, checkpointInterval=10, histogramPartitions=0)
+                         maxBins=256, learningRate=1.0, maxDepth=1)
         self._set(**self._input_kwargs)
 
-    def _fit(self, dataset: DataFrame) -> "StumpBoostModel":
-        features = self.getOrDefault(self.featureCols)
-        label = self.getOrDefault(self.labelCol)
-        edges = quantile_edges(dataset, features, self.getOrDefault(self.maxBins))
-        n_bins = max(len(e) for e in edges) + 1
-        valid = _valid_cuts(edges, n_bins)
-        binned = training_table(
-            bin_columns(dataset.select(*features, F.col(label).cast("int").alias("__y")),
-                        features, edges).drop(*features),
-            self.getOrDefault(self.histogramPartitions)).persist()
-        sign = F.when(F.col("__y") == 1, F.lit(1.0)).otherwise(F.lit(-1.0))
-        margin, log_norm = F.lit(0.0), 0.0
-        stumps, counts = [], np.zeros(len(features))
-        for _ in range(self.getOrDefault(self.numRounds)):
-            weight = F.exp(-sign * margin - F.lit(log_norm))
-            _, hist = histogram(binned, len(features), F.lit(1), [1], {
-                "wp": F.when(F.col("__y") == 1, weight).otherwise(F.lit(0.0)),
-                "wn": F.when(F.col("__y") == 1, F.lit(0.0)).otherwise(weight)}, n_bins)
-            left = np.cumsum(hist[0], axis=1)
-            total = hist[0, 0].sum(axis=0)
-            pl, nl = left[..., 0], left[..., 1]
-            pr, nr = total[0] - pl, total[1] - nl
-            wl, wr = pl + nl, pr + nr
-            ok = valid & (wl > 0) & (wr > 0)
-            with np.errstate(divide="ignore", invalid="ignore"):
-                impurity = np.where(ok, wl - (pl ** 2 + nl ** 2) / wl
-                                    + wr - (pr ** 2 + nr ** 2) / wr, np.inf)
-            if not np.isfinite(impurity).any():
-                j, b = 0, len(edges[0])
-                sides = [(total[0], total[1])] * 2
-            else:
-                j, b = np.unravel_index(int(np.argmin(impurity)), impurity.shape)
-                sides = [(pl[j, b], nl[j, b]), (pr[j, b], nr[j, b])]
-            values = []
-            for p_sum, n_sum in sides:
-                p = min(max(p_sum / (p_sum + n_sum), EPS), 1 - EPS)
-                values.append(0.5 * math.log(p / (1 - p)))
-            z = sum(ps * math.exp(-h) + ns * math.exp(h) for (ps, ns), h in zip(sides, values))
-            log_norm += math.log(z)
-            threshold = edges[j][b] if b < len(edges[j]) else math.inf
-            tree = {"splits": [[1, int(j), int(b), float(threshold)]],
-                    "leaves": [[2, values[0]], [3, values[1]]]}
-            stumps.append(tree)
-            counts[j] += 1
-            margin = margin + tree_value(tree, True, features)
-        binned.unpersist()
-        return StumpBoostModel(featureCols=features, trees=json.dumps(stumps),
-                               importances=list(counts / max(len(stumps), 1)))
+    def statistics(self):
+        def weights(y, margin, shift):
+            weight = np.exp((1 - 2 * y) * margin - shift)
+            return weight * y, weight * (1 - y)
+
+        return weights
+
+    def gain(self, left, right):
+        def purity(sums):
+            return (sums ** 2).sum(axis=-1) / sums.sum(axis=-1)
+
+        return purity(left) + purity(right) - purity(left + right)
+
+    def leaf(self, sums):
+        share = min(max(sums[0] / sums.sum(), EPS), 1 - EPS)
+        return 0.5 * math.log(share / (1 - share))
+
+    def shift(self, leaves):
+        return math.log(sum(s[0] * math.exp(-h) + s[1] * math.exp(h) for s, h in leaves))
+
+    def model(self, forest, start):
+        return StumpBoostModel(featureCols=self.getOrDefault(self.featureCols),
+                               trees=json.dumps(forest.saved), importances=shares(forest.gains))
 
 
 class StumpBoostModel(_BoostedModel):
@@ -281,12 +386,53 @@ class StumpBoostModel(_BoostedModel):
         super().__init__()
         self._set(**self._input_kwargs)
 
-    def probability(self) -> Column:
-        rounds = max(len(self.tree_list()), 1)
-        return F.lit(1.0) / (F.lit(1.0) + F.exp(-F.lit(2.0 / rounds) * self.margin()))
+    def log_odds(self) -> tuple[float, float]:
+        return 0.0, 2.0 / max(len(self.tree_list()), 1)
+
+
+class GradientBoostClassifier(_Booster):
+    """First-order boosted regression trees on log-loss.
+
+    Each tree is fitted by squared error to the residuals y - p, starting from the log-odds of
+    the labels; a leaf is rate * sum(y - p) / sum(p * (1 - p)).
+    """
+
+    @keyword_only
+    def __init__(self, featureCols: list[str] | None = None, labelCol: str = "churn",
+                 numRounds: int = 100, maxBins: int = 256, learningRate: float = 0.1,
+                 maxDepth: int = 3):
+        super().__init__()
+        self._setDefault(featureCols=list(ONEHOT_FEATURES), labelCol="churn", numRounds=100,
+                         maxBins=256, learningRate=0.1, maxDepth=3)
+        self._set(**self._input_kwargs)
+
+    def start(self, blocks):
+        churned, rows = blocks.map(lambda b: np.array([b[1].sum(), len(b[1])])).reduce(np.add)
+        share = min(max(churned / rows, EPS), 1 - EPS)
+        return math.log(share / (1 - share))
+
+    def statistics(self):
+        def residuals(y, margin, shift):
+            p = sigmoid(margin)
+            return y - p, p * (1 - p), np.ones(len(y))
+
+        return residuals
+
+    def gain(self, left, right):
+        def fit(sums):
+            return sums[..., 0] ** 2 / sums[..., 2]
 
+        return fit(left) + fit(right) - fit(left + right)
 
-class NewtonBoostClassifier(Estimator, _BoostParams, _Persistable):
+    def leaf(self, sums):
+        return sums[0] / sums[1] if sums[1] > EPS else 0.0
+
+    def model(self, forest, start):
+        return LogitBoostModel(featureCols=self.getOrDefault(self.featureCols), baseMargin=start,
+                               trees=json.dumps(forest.saved), importances=shares(forest.gains))
+
+
+class NewtonBoostClassifier(_Booster):
     """Second-order boosted trees on log-loss (gradient and hessian sums per split).
 
     Per row g = w * (p - y) and h = w * p * (1 - p); a leaf is -rate * G / (H + lambda)
@@ -294,8 +440,7 @@ class NewtonBoostClassifier(Estimator, _BoostParams, _Persistable):
     allowed when both children carry at least ``minChildWeight`` hessian.
     """
 
-    learningRate = _param("learningRate", "shrinkage per tree", TypeConverters.toFloat)
-    maxDepth = _param("maxDepth", "maximum tree depth", TypeConverters.toInt)
+    least_gain = 1e-6
     regLambda = _param("regLambda", "L2 penalty on leaf values", TypeConverters.toFloat)
     gamma = _param("gamma", "minimum split gain", TypeConverters.toFloat)
     minChildWeight = _param("minChildWeight", "minimum hessian per child", TypeConverters.toFloat)
@@ -304,106 +449,50 @@ class NewtonBoostClassifier(Estimator, _BoostParams, _Persistable):
 
     @keyword_only
     def __init__(self, featureCols: list[str] | None = None, labelCol: str = "churn",
-                 numRounds: int = 100, maxBins: int = 64, checkpointInterval: int = 10,
-                 learningRate: float = 0.1, maxDepth: int = 6, regLambda: float = 1.0,
-                 gamma: float = 0.0, minChildWeight: float = 1.0, positiveWeight: float = 1.13,
-                 baseScore: float = 0.5, histogramPartitions: int = 0):
+                 numRounds: int = 100, maxBins: int = 256, learningRate: float = 0.1,
+                 maxDepth: int = 6, regLambda: float = 1.0, gamma: float = 0.0,
+                 minChildWeight: float = 1.0, positiveWeight: float = 1.13,
+                 baseScore: float = 0.5):
         super().__init__()
         self._setDefault(featureCols=list(ONEHOT_FEATURES), labelCol="churn", numRounds=100,
-                         maxBins=64, checkpointInterval=10, learningRate=0.1, maxDepth=6,
-                         regLambda=1.0, gamma=0.0, minChildWeight=1.0, positiveWeight=1.13,
-                         baseScore=0.5, histogramPartitions=0)
+                         maxBins=256, learningRate=0.1, maxDepth=6, regLambda=1.0, gamma=0.0,
+                         minChildWeight=1.0, positiveWeight=1.13, baseScore=0.5)
         self._set(**self._input_kwargs)
 
-    def _grow(self, binned: DataFrame, features: list[str], edges, valid, n_bins,
-              stats: dict[str, Column], gains: np.ndarray) -> dict:
-        rate = self.getOrDefault(self.learningRate)
-        lam = self.getOrDefault(self.regLambda)
-        gamma = self.getOrDefault(self.gamma)
-        min_child = self.getOrDefault(self.minChildWeight)
-        splits: dict[int, tuple] = {}
-        leaves: dict[int, float] = {}
-        frontier, sums = [1], {}
-        for _ in range(self.getOrDefault(self.maxDepth)):
-            node = route(splits, 1, lambda n: F.lit(n), True, features)
-            position, hist = histogram(binned, len(features), node, frontier, stats, n_bins)
-            next_frontier = []
-            for n in frontier:
-                cube = hist[position[n]]
-                left = np.cumsum(cube, axis=1)
-                g, h = cube[0, :, 0].sum(), cube[0, :, 1].sum()
-                sums[n] = (g, h)
-                gl, hl = left[..., 0], left[..., 1]
-                gr, hr = g - gl, h - hl
-                ok = valid & (hl >= min_child) & (hr >= min_child)
-                with np.errstate(divide="ignore", invalid="ignore"):
-                    gain = np.where(ok, 0.5 * (gl ** 2 / (hl + lam) + gr ** 2 / (hr + lam)
-                                               - g ** 2 / (h + lam)) - gamma, -np.inf)
-                j, b = np.unravel_index(int(np.argmax(gain)), gain.shape)
-                if not np.isfinite(gain[j, b]) or gain[j, b] <= 1e-6:
-                    leaves[n] = -rate * g / (h + lam)
-                    continue
-                splits[n] = (int(j), int(b), float(edges[j][b]))
-                gains[j] += gain[j, b]
-                sums[2 * n] = (gl[j, b], hl[j, b])
-                sums[2 * n + 1] = (gr[j, b], hr[j, b])
-                next_frontier += [2 * n, 2 * n + 1]
-            frontier = next_frontier
-            if not frontier:
-                break
-        for n in frontier:
-            g, h = sums[n]
-            leaves[n] = -rate * g / (h + lam)
-        return {"splits": [[n, j, b, t] for n, (j, b, t) in splits.items()],
-                "leaves": [[n, v] for n, v in leaves.items()]}
-
-    def _fit(self, dataset: DataFrame) -> "NewtonBoostModel":
-        features = self.getOrDefault(self.featureCols)
-        label = self.getOrDefault(self.labelCol)
+    def start(self, blocks):
         base = self.getOrDefault(self.baseScore)
-        base_margin = math.log(base / (1 - base))
-        edges = quantile_edges(dataset, features, self.getOrDefault(self.maxBins))
-        n_bins = max(len(e) for e in edges) + 1
-        valid = _valid_cuts(edges, n_bins)
-        y = F.col(label).cast("int")
-        weight = F.when(y == 1, F.lit(self.getOrDefault(self.positiveWeight))).otherwise(F.lit(1.0))
-        binned = training_table(
-            bin_columns(dataset.select(*features, y.alias("__y"), weight.alias("__w")),
-                        features, edges).drop(*features).withColumn("__margin", F.lit(0.0)),
-            self.getOrDefault(self.histogramPartitions))
-        interval = self.getOrDefault(self.checkpointInterval)
-
-        def with_gradients(frame: DataFrame, margin: Column, cut: bool) -> DataFrame:
-            p = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("__margin")))
-            frame = frame.withColumn("__margin", margin).withColumn("__p", p)
-            frame = frame.withColumns({
-                "g": F.col("__w") * (F.col("__p") - F.col("__y")),
-                "h": F.col("__w") * F.col("__p") * (F.lit(1.0) - F.col("__p"))}).drop("__p")
-            if cut:
-                return frame.checkpoint()
-            frame = frame.persist()
-            frame.count()
-            return frame
-
-        current = with_gradients(binned, F.lit(base_margin), True)
-        trees = []
-        gains = np.zeros(len(features))
-        stats = {"g": F.col("g"), "h": F.col("h")}
-        for t in range(self.getOrDefault(self.numRounds)):
-            tree = self._grow(current, features, edges, valid, n_bins, stats, gains)
-            trees.append(tree)
-            updated = with_gradients(current, F.col("__margin") + tree_value(tree, True, features),
-                                     (t + 1) % interval == 0)
-            current.unpersist()
-            current = updated
-        current.unpersist()
-        total = gains.sum()
-        return NewtonBoostModel(featureCols=features, trees=json.dumps(trees),
-                                importances=list(gains / total) if total > 0 else list(gains),
-                                baseMargin=base_margin)
-
-
-class NewtonBoostModel(_BoostedModel):
+        return math.log(base / (1 - base))
+
+    def statistics(self):
+        positive = self.getOrDefault(self.positiveWeight)
+
+        def gradients(y, margin, shift):
+            p, weight = sigmoid(margin), np.where(y == 1, positive, 1.0)
+            return weight * (p - y), weight * p * (1 - p)
+
+        return gradients
+
+    def gain(self, left, right):
+        penalty = self.getOrDefault(self.regLambda)
+        least = self.getOrDefault(self.minChildWeight)
+
+        def fit(sums):
+            return sums[..., 0] ** 2 / (sums[..., 1] + penalty)
+
+        found = 0.5 * (fit(left) + fit(right) - fit(left + right)) - self.getOrDefault(self.gamma)
+        return np.where((left[..., 1] >= least) & (right[..., 1] >= least), found, -np.inf)
+
+    def leaf(self, sums):
+        return -sums[0] / (sums[1] + self.getOrDefault(self.regLambda))
+
+    def model(self, forest, start):
+        return LogitBoostModel(featureCols=self.getOrDefault(self.featureCols), baseMargin=start,
+                               trees=json.dumps(forest.saved), importances=shares(forest.gains))
+
+
+class LogitBoostModel(_BoostedModel):
+    """Trees whose sum, added to the base margin, is the log-odds of churn."""
+
     baseMargin = _param("baseMargin", "initial log-odds", TypeConverters.toFloat)
 
     @keyword_only
@@ -412,6 +501,5 @@ class NewtonBoostModel(_BoostedModel):
         super().__init__()
         self._set(**self._input_kwargs)
 
-    def probability(self) -> Column:
-        return F.lit(1.0) / (F.lit(1.0) + F.exp(-(F.lit(self.getOrDefault(self.baseMargin))
-                                                   + self.margin())))
+    def log_odds(self) -> tuple[float, float]:
+        return self.getOrDefault(self.baseMargin), 1.0

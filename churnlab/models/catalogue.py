@@ -10,14 +10,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import (
-    DecisionTreeClassifier, GBTClassifier, RandomForestClassifier,
-)
+from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.param import Param
 
 from churnlab.functions.schema import BOOSTER_POSITIVE_WEIGHT, ONEHOT_FEATURES
-from churnlab.models.boosting import NewtonBoostClassifier, StumpBoostClassifier
+from churnlab.models.boosting import (
+    GradientBoostClassifier, NewtonBoostClassifier, StumpBoostClassifier,
+)
 from churnlab.models.logistic import WeightedLogisticRegression
 from churnlab.models.naive_bayes import GaussianNaiveBayes
 from churnlab.models.stages import (
@@ -66,8 +66,7 @@ def classifier_stage(family: str, seed: int = 42):
                                       weightCol="weight", featureSubsetStrategy="3",
                                       impurity="gini", bootstrap=True, maxBins=256, seed=seed)
     if family == "GradientBoosting":
-        return GBTClassifier(featuresCol="features", labelCol="churn", maxDepth=3,
-                             lossType="logistic", maxBins=256, seed=seed)
+        return GradientBoostClassifier()
     if family == "AdaBoost":
         return StumpBoostClassifier()
     if family == "DecisionTree":
@@ -90,8 +89,6 @@ def family_pipeline(family: str, seed: int = 42) -> tuple[Pipeline, object]:
         stages = [indicators, PopulationScaler(), clf]
     elif family in ("RandomForest", "DecisionTree"):
         stages = [indicators, _assembler(), BalancedClassWeights(), clf, ChurnProbability()]
-    elif family == "GradientBoosting":
-        stages = [indicators, _assembler(), clf, ChurnProbability()]
     else:
         stages = [indicators, clf]
     return Pipeline(stages=stages), clf
@@ -104,8 +101,8 @@ def tuned_param(family: str, clf, name: str) -> tuple[Param, object]:
         ("LogisticRegression", "C"): ("C", float),
         ("RandomForest", "n_estimators"): ("numTrees", int),
         ("RandomForest", "max_depth"): ("maxDepth", lambda v: UNLIMITED_DEPTH if v is None else v),
-        ("GradientBoosting", "learning_rate"): ("stepSize", float),
-        ("GradientBoosting", "n_estimators"): ("maxIter", int),
+        ("GradientBoosting", "learning_rate"): ("learningRate", float),
+        ("GradientBoosting", "n_estimators"): ("numRounds", int),
         ("AdaBoost", "n_estimators"): ("numRounds", int),
         ("DecisionTree", "max_depth"): ("maxDepth", lambda v: UNLIMITED_DEPTH if v is None else v),
         ("XGBoost", "learning_rate"): ("learningRate", float),

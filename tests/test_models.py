@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnlab.functions.schema import ONEHOT_FEATURES
-from churnlab.models.boosting import NewtonBoostClassifier, StumpBoostClassifier
+from churnlab.models.boosting import (
+    GradientBoostClassifier, NewtonBoostClassifier, StumpBoostClassifier,
+)
 from churnlab.models.store import check_signature
 from churnlab.operators.evaluate import roc_auc
 from churnlab.plans import models
@@ -85,7 +87,9 @@ def test_signature_refuses_mismatched_table(spark):
 
 
 @pytest.mark.parametrize("query,bar", [(models.random_forest, 0.80), (models.decision_tree, 0.78),
-                                       (models.adaboost, 0.78)])
+                                       (models.adaboost, 0.78),
+                                       (models.gradient_boosting, 0.80),
+                                       (models.second_order_boosting, 0.80)])
 def test_quality_bar(spark, data_root, query, bar):
     root = sf_dir(data_root, "sf0.01")
     scored = query(spark, root)
@@ -164,3 +168,29 @@ def test_rare_level_of_an_indicator_gets_a_cut(spark):
                                         "1 AS constant")
     rare, many, constant = quantile_edges(rows, ["rare", "many", "constant"], 64)
     assert rare == [1.0] and constant == [] and len(many) == 63
+
+
+def test_first_regression_tree_matches_numpy(spark):
+    df, x1, x2, y = _toy(spark)
+    model = GradientBoostClassifier(featureCols=["a", "b"], numRounds=1, maxDepth=1).fit(df)
+    share = y.mean()
+    best = None
+    for name, col in (("a", x1), ("b", x2)):
+        for t in np.unique(col)[1:]:
+            left = col < t
+            error = sum(((y[side] - y[side].mean()) ** 2).sum() for side in (left, ~left))
+            if best is None or error < best[0] - 1e-12:
+                best = (error, name, t, 0.1 * (y[left] - share).mean() / (share * (1 - share)))
+    tree = model.tree_list()[0]
+    (_, j, _, threshold), = tree["splits"]
+    assert ["a", "b"][j] == best[1] and threshold == best[2]
+    assert dict(tree["leaves"])[2] == pytest.approx(best[3])
+    assert sum(model.getOrDefault(model.importances)) == pytest.approx(1)
+
+
+def test_rates_fitted_together_match_single_fits(spark):
+    df, *_ = _toy(spark)
+    booster = NewtonBoostClassifier(featureCols=["a", "b"], numRounds=22, maxDepth=2)
+    for rate, model in zip((0.05, 0.3), booster.fit_rates(df, [0.05, 0.3])):
+        alone = booster.copy({booster.learningRate: rate}).fit(df)
+        assert model.tree_list() == alone.tree_list()
