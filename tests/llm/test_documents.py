@@ -174,13 +174,31 @@ def test_model_scores(docs, no_docs):
 
 
 def test_byte_probabilities_add_up():
-    from churnlab.llm.language_model import ContextTree, byte_events
-
-    events, counts = np.unique(np.concatenate([byte_events(t) for t in (b"abab", b"abba" * 9)]),
-                               return_counts=True)
-    tree = ContextTree(events, counts)
+    from churnlab.llm.language_model import DEPTH, ContextTree
+
+    counts = Counter()
+    for text in (b"abab", b"abba" * 9):
+        whole = b"\xff" * DEPTH + text + b"\xff"
+        for at in range(DEPTH, len(whole)):
+            for length in range(DEPTH + 1):
+                context = int.from_bytes(whole[at - length:at])
+                counts[length << 8 * DEPTH | context, whole[at]] += 1
+    seen = Counter()
+    for (context, _), n in counts.items():
+        seen[context] += n
+    kept = [(*key, n) for key, n in counts.items() if seen[key[0]] > 1]
+    tree = ContextTree(*np.array(kept).T)
     assert np.allclose((10.0 ** tree.table).sum(axis=1), 1, atol=1e-4)
     assert tree.score(b"abba") > tree.score(b"aabb") > tree.score(b"zzzz")
+    # Every text is scored with the longest kept context before each of its bytes.
+    rows = sorted(context for context, n in seen.items() if n > 1)
+    text, want = b"abbaab", 0.0
+    whole = b"\xff" * DEPTH + text + b"\xff"
+    for at in range(DEPTH, len(whole)):
+        longest = max(n << 8 * DEPTH | int.from_bytes(whole[at - n:at]) for n in range(DEPTH + 1)
+                      if n << 8 * DEPTH | int.from_bytes(whole[at - n:at]) in rows)
+        want += tree.table[rows.index(longest), whole[at]]
+    assert np.isclose(tree.score(text), want)
 
 
 def test_licenses(docs, no_docs, spark):
