@@ -11,8 +11,8 @@ Features are cut once into bins.  The binned rows are kept as blocks of NumPy ar
 with their running margins, which is why the core works on an RDD: it makes hundreds of passes,
 and each must cost little more than reading the blocks.  A tree level is one pass that sums the
 booster's statistics per (node, feature, bin).  Only these sums come back to the driver, which
-chooses the best split of each node; their size doesn't depend on the number of rows.  Several
-learning rates are fitted in the same passes.
+chooses the best split of each node; their size doesn't depend on the number of rows.  Models
+for several learning rates and left-out folds are fitted in the same passes.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark import RDD, StorageLevel, keyword_only
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Params, TypeConverters
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlab.functions.schema import ONEHOT_FEATURES
@@ -41,6 +41,8 @@ TASK_ROWS = 25_000
 DIRECT_PARTITIONS = 32
 #: Trees after which margins are computed anew from the binned rows, so lineage stays short.
 RENEWED_TREES = 20
+#: Stands for "leave no fold out".
+NO_FOLD = -1
 
 
 def quantile_edges(df: DataFrame, features: list[str], max_bins: int) -> list[list[float]]:
@@ -100,9 +102,11 @@ def scoring_tree(tree: dict) -> Tree:
 
 @dataclass
 class Forest:
-    """Trees grown so far with one learning rate: on bins, and as the models save them."""
+    """Trees grown so far for one model: on bins, and as the models save them."""
 
     rate: float
+    left_out: int
+    start: float
     gains: np.ndarray
     shift: float = 0.0
     grown: list[Tree] = field(default_factory=list)
@@ -131,27 +135,41 @@ class Bins:
             self.starts, self.starts[1:])], axis=1)
 
 
-def training_blocks(rows: DataFrame, features: list[str], label: str, bins: Bins) -> RDD:
-    """Blocks of (cells, labels) of the rows that have a label."""
+def training_blocks(rows: DataFrame, features: list[str], label: str, fold: Column,
+                    bins: Bins) -> RDD:
+    """Blocks of (cells, labels, folds) of the rows that have a label."""
     slim = rows.where(F.col(label).isNotNull()).select(
-        *[F.col(f).cast("double") for f in features], F.col(label).cast("double"))
+        *[F.col(f).cast("double") for f in features], F.col(label).cast("double"),
+        fold.cast("int"))
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            *columns, y = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
-            yield pa.RecordBatch.from_arrays([pa.array([bins.of(columns).tobytes()]),
-                                              pa.array([y.tobytes()])], ["cells", "labels"])
+            *columns, y, folds = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([part.tobytes()]) for part in (bins.of(columns), y, folds)],
+                ["cells", "labels", "folds"])
 
-    def unpacked(row) -> tuple[np.ndarray, np.ndarray]:
+    def unpacked(row) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         return (np.frombuffer(row[0], np.int32).reshape(-1, len(features)),
-                np.frombuffer(row[1], np.float64))
+                np.frombuffer(row[1], np.float64), np.frombuffer(row[2], np.int32))
 
     tasks = max(1, -(-slim.count() // TASK_ROWS))
-    return slim.coalesce(tasks).mapInArrow(packed, "cells binary, labels binary").rdd.map(unpacked)
+    return slim.coalesce(tasks).mapInArrow(
+        packed, "cells binary, labels binary, folds binary").rdd.map(unpacked)
+
+
+def churned_shares(blocks: RDD, left_out: Sequence[int]) -> list[float]:
+    """The share of churned rows outside each of the folds, away from none and all."""
+    def counted(block: tuple) -> np.ndarray:
+        _, y, folds = block
+        return np.array([[y[folds != k].sum(), (folds != k).sum()] for k in left_out])
+
+    return [min(max(churned / max(n, 1), EPS), 1 - EPS)
+            for churned, n in blocks.map(counted).reduce(np.add)]
 
 
 def level_sums(blocks: RDD, booster: _Booster, trees: list[Tree], open_nodes: list[list[int]],
-               shifts: list[float], cells: int) -> np.ndarray:
+               forests: list[Forest], cells: int) -> np.ndarray:
     """Statistics per (open node, cell) of the trees being grown, one after the other."""
     places, n_nodes = [], 0
     for tree, nodes in zip(trees, open_nodes):
@@ -160,13 +178,15 @@ def level_sums(blocks: RDD, booster: _Booster, trees: list[Tree], open_nodes: li
         places.append(place)
         n_nodes += len(nodes)
     statistics = booster.statistics()
+    members = [(tree, place, forest.shift, forest.left_out)
+               for tree, place, forest in zip(trees, places, forests)]
 
     def summed(part: Iterator[tuple]) -> Iterator[np.ndarray]:
         total = 0.0
-        for found, y, margins in part:
-            for tree, place, margin, shift in zip(trees, places, margins, shifts):
+        for found, y, folds, margins in part:
+            for (tree, place, shift, left_out), margin in zip(members, margins):
                 at = place[tree.leaves(found)]
-                kept = at >= 0
+                kept = (at >= 0) & (folds != left_out)
                 index = (at[kept, None] * cells + found[kept]).ravel()
                 total = total + np.stack([
                     np.bincount(index, np.repeat(s, found.shape[1]), n_nodes * cells)
@@ -212,27 +232,36 @@ class _Booster(Estimator, _BoostParams, _Persistable):
         """What a tree with these leaves adds to the shift of the statistics."""
         return 0.0
 
-    def start(self, blocks: RDD) -> float:
-        """The margin before the first tree."""
+    def start(self, churned: float) -> float:
+        """The margin before the first tree, given the share of churned rows."""
         return 0.0
 
-    def model(self, forest: Forest, start: float) -> _BoostedModel:
+    def model(self, forest: Forest) -> _BoostedModel:
         raise NotImplementedError
 
     def _fit(self, dataset: DataFrame) -> _BoostedModel:
         return self.fit_rates(dataset, [self.getOrDefault(self.learningRate)])[0]
 
-    def fit_rates(self, dataset: DataFrame, rates: Sequence[float]) -> list[_BoostedModel]:
-        """One model per learning rate, all grown in the same passes over the rows."""
+    def fit_rates(self, dataset: DataFrame, rates: Sequence[float],
+                  left_out: Sequence[int] = (NO_FOLD,)) -> list[_BoostedModel]:
+        """Models for each fold left out and learning rate, grown in the same passes.
+
+        They come fold by fold.  The column ``fold`` is read if ``left_out`` is given; only
+        the places where features may be cut come from the rows of all folds.
+        """
         features = self.getOrDefault(self.featureCols)
         label = self.getOrDefault(self.labelCol)
         bins = Bins(quantile_edges(dataset, features, self.getOrDefault(self.maxBins)))
-        rows = training_blocks(dataset, features, label, bins).persist(StorageLevel.MEMORY_AND_DISK)
-        start = self.start(rows)
-        forests = [Forest(rate, np.zeros(len(features))) for rate in rates]
+        fold = F.lit(0) if set(left_out) == {NO_FOLD} else F.col("fold")
+        rows = training_blocks(dataset, features, label, fold, bins).persist(
+            StorageLevel.MEMORY_AND_DISK)
+        forests = [Forest(rate, k, self.start(churned), np.zeros(len(features)))
+                   for k, churned in zip(left_out, churned_shares(rows, left_out))
+                   for rate in rates]
+        starts = [f.start for f in forests]
 
         def with_margins(block: tuple) -> tuple:
-            return *block, [np.full(len(block[1]), start) for _ in rates]
+            return *block, [np.full(len(block[1]), start) for start in starts]
 
         current = rows.map(with_margins).persist(StorageLevel.MEMORY_AND_DISK)
         spent: list[RDD] = []
@@ -242,9 +271,9 @@ class _Booster(Estimator, _BoostParams, _Persistable):
             latest = [f.grown[:] if renewed else f.grown[-1:] for f in forests]
 
             def moved(block: tuple, latest=latest) -> tuple:
-                found, y, margins = block
-                return found, y, [m + sum(t.values(found) for t in trees)
-                                  for m, trees in zip(margins, latest)]
+                found, y, folds, margins = block
+                return found, y, folds, [m + sum(t.values(found) for t in trees)
+                                         for m, trees in zip(margins, latest)]
 
             before = current
             current = (rows.map(with_margins) if renewed else before).map(moved).persist(
@@ -254,7 +283,7 @@ class _Booster(Estimator, _BoostParams, _Persistable):
                 spent.pop(0).unpersist()
         for blocks in (*spent, current, rows):
             blocks.unpersist()
-        return [self.model(forest, start) for forest in forests]
+        return [self.model(forest) for forest in forests]
 
     def _grow(self, blocks: RDD, forests: list[Forest], bins: Bins) -> None:
         """Add a tree to every forest, level by level."""
@@ -266,7 +295,7 @@ class _Booster(Estimator, _BoostParams, _Persistable):
         for level in range(depth):
             if not any(open_nodes):
                 break
-            sums = level_sums(blocks, self, trees, open_nodes, [f.shift for f in forests], bins.cells)
+            sums = level_sums(blocks, self, trees, open_nodes, forests, bins.cells)
             left = bins.left_sums(sums)
             total = left[:, bins.starts[1] - 1]
             with np.errstate(divide="ignore", invalid="ignore"):
@@ -374,7 +403,7 @@ class StumpBoostClassifier(_Booster):
     def shift(self, leaves):
         return math.log(sum(s[0] * math.exp(-h) + s[1] * math.exp(h) for s, h in leaves))
 
-    def model(self, forest, start):
+    def model(self, forest):
         return StumpBoostModel(featureCols=self.getOrDefault(self.featureCols),
                                trees=json.dumps(forest.saved), importances=shares(forest.gains))
 
@@ -406,10 +435,8 @@ class GradientBoostClassifier(_Booster):
                          maxBins=256, learningRate=0.1, maxDepth=3)
         self._set(**self._input_kwargs)
 
-    def start(self, blocks):
-        churned, rows = blocks.map(lambda b: np.array([b[1].sum(), len(b[1])])).reduce(np.add)
-        share = min(max(churned / rows, EPS), 1 - EPS)
-        return math.log(share / (1 - share))
+    def start(self, churned):
+        return math.log(churned / (1 - churned))
 
     def statistics(self):
         def residuals(y, margin, shift):
@@ -427,8 +454,8 @@ class GradientBoostClassifier(_Booster):
     def leaf(self, sums):
         return sums[0] / sums[1] if sums[1] > EPS else 0.0
 
-    def model(self, forest, start):
-        return LogitBoostModel(featureCols=self.getOrDefault(self.featureCols), baseMargin=start,
+    def model(self, forest):
+        return LogitBoostModel(featureCols=self.getOrDefault(self.featureCols), baseMargin=forest.start,
                                trees=json.dumps(forest.saved), importances=shares(forest.gains))
 
 
@@ -459,7 +486,7 @@ class NewtonBoostClassifier(_Booster):
                          minChildWeight=1.0, positiveWeight=1.13, baseScore=0.5)
         self._set(**self._input_kwargs)
 
-    def start(self, blocks):
+    def start(self, churned):
         base = self.getOrDefault(self.baseScore)
         return math.log(base / (1 - base))
 
@@ -485,8 +512,8 @@ class NewtonBoostClassifier(_Booster):
     def leaf(self, sums):
         return -sums[0] / (sums[1] + self.getOrDefault(self.regLambda))
 
-    def model(self, forest, start):
-        return LogitBoostModel(featureCols=self.getOrDefault(self.featureCols), baseMargin=start,
+    def model(self, forest):
+        return LogitBoostModel(featureCols=self.getOrDefault(self.featureCols), baseMargin=forest.start,
                                trees=json.dumps(forest.saved), importances=shares(forest.gains))
 
 

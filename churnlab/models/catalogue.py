@@ -7,7 +7,7 @@ are scored, saved and evaluated the same way.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
@@ -124,6 +124,18 @@ def candidate_maps(family: str, clf, grid: Sequence[tuple[str, list]] | None = N
     return candidates
 
 
+def _setting(text: str) -> int | float | None:
+    if text == "None":
+        return None
+    return float(text) if set(text) & set(".en") else int(text)
+
+
+def logged_settings(params: Mapping[str, str]) -> dict:
+    """A tracked run's classifier settings, by the names that the tuning grids use."""
+    return {name.removeprefix("classifier__"): _setting(value) for name, value in params.items()
+            if name.startswith("classifier__")}
+
+
 def configured_pipeline(family: str, settings: dict, seed: int = 42) -> Pipeline:
     """The family's pipeline with the given settings applied to its classifier."""
     pipeline, clf = family_pipeline(family, seed)

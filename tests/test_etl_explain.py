@@ -78,3 +78,11 @@ def test_additive_shapley_equals_enumeration(spark):
     for i, phis in enumerate(want):
         for j, name in enumerate("abc"):
             assert got[(i, name)] == pytest.approx(phis[j], abs=1e-9)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_layers_account_for_every_row(spark, data_root, scale):
+    root, base = sf_dir(data_root, scale), scratch_path(spark, "layers-test")
+    once = etl.medallion_tables(spark, root, base).collect()
+    assert_same_rows(etl.medallion_tables(spark, root, base), root, etl.MEDALLION_TABLES_SQL)
+    assert all(r["repeated_rows"] >= 0 and r["gold_rows"] == r["silver_rows"] for r in once)

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
-from pyspark.sql import functions as F
+import pytest
 
-from churnlab.models.boosting import StumpBoostClassifier
+from churnlab.models.boosting import (
+    NO_FOLD, GradientBoostClassifier, NewtonBoostClassifier, StumpBoostClassifier,
+)
+from churnlab.plans.evaluation_tables import read_evaluation
+from churnlab.plans.monitoring import latest_file_per_day, read_log_table
 from churnlab.plans.training import TrainingOutputs, grid_search, train_tune_log
 from churnlab.session import scratch_path
 from churnlab.sources.tables import CHURN_TEST_RAW, CHURN_TRAIN_RAW, read_table
@@ -25,19 +31,29 @@ def test_shorter_booster_is_a_prefix(spark):
 def test_training_job_logs_saves_and_ranks(spark, data_root):
     root = sf_dir(data_root, "sf0.001")
     base = scratch_path(spark, "training-test")
-    outputs = TrainingOutputs(f"{base}/runs", f"{base}/models", f"{base}/monitoring")
+    outputs = TrainingOutputs.under(base)
     families = ["NaiveBayes", "DecisionTree"]
-    board = train_tune_log(spark, read_table(spark, root, CHURN_TRAIN_RAW),
-                           read_table(spark, root, CHURN_TEST_RAW), outputs,
-                           families=families).collect()
+    started = [dt.datetime(2026, 6, 30, hour, tzinfo=dt.timezone.utc) for hour in (1, 2)]
+    for time in started:
+        board = train_tune_log(spark, read_table(spark, root, CHURN_TRAIN_RAW),
+                               read_table(spark, root, CHURN_TEST_RAW), outputs, started=time,
+                               families=families).collect()
     assert sorted(r["model_name"] for r in board) == sorted(families)
     assert sorted(r["rank"] for r in board) == [1, 2]
-    runs = spark.read.parquet(outputs.runs)
-    assert runs.count() == 2 and runs.where(F.col("status") == "FINISHED").count() == 2
-    monitoring = spark.read.parquet(outputs.monitoring)
-    assert monitoring.count() == 2
-    for r in runs.collect():
+    # Two runs of one day: both stay readable, and the log keeps the later one.
+    runs = spark.read.parquet(outputs.runs).where("status = 'FINISHED'").collect()
+    assert len({r["run_id"] for r in runs}) == 4
+    for r in runs:
         spark.read.text(f"{outputs.store}/{r['run_id']}/{r['model_name']}/signature").first()
+    log = latest_file_per_day(read_log_table(spark, outputs.evaluation.monitoring)).collect()
+    assert sorted(r["source_file"] for r in log) == [
+        f"monitoring_logs/{family}_metrics_20260630_020000.parquet" for family in sorted(families)]
+    for time in started:
+        for r in read_evaluation(spark, outputs.evaluation, time).collect():
+            assert r["tn"] + r["fp"] + r["fn"] + r["tp"] == r["test_sample_size"]
+            assert 0.5 < r["roc_auc"] <= 1
+            assert r["importance_sum"] == (pytest.approx(1) if r["model_name"] == "DecisionTree"
+                                           else None)
 
 
 def test_grid_search_picks_first_best(spark, data_root):
@@ -48,3 +64,18 @@ def test_grid_search_picks_first_best(spark, data_root):
     rows = folded_training_rows(train).checkpoint()
     result = grid_search("DecisionTree", rows, grid=[("max_depth", [3, 3])])
     assert result.mean_f1[0] == result.mean_f1[1] and result.best == 0
+
+
+def test_boosters_of_all_folds_match_single_fits(spark):
+    rng = np.random.default_rng(4)
+    rows = [(int(a), int(b), int(a + b + rng.integers(0, 4) > 7), n % 3) for n, (a, b) in
+            enumerate(zip(rng.integers(0, 8, 300), rng.integers(0, 4, 300)))]
+    df = spark.createDataFrame(rows, "a int, b int, churn int, fold int")
+    for booster in (StumpBoostClassifier, GradientBoostClassifier, NewtonBoostClassifier):
+        estimator = booster(featureCols=["a", "b"], numRounds=3)
+        rate = estimator.getOrDefault(estimator.learningRate)
+        together = estimator.fit_rates(df, [rate], [1, NO_FOLD])
+        alone = [estimator.fit(df.where("fold <> 1")), estimator.fit(df)]
+        for one, other in zip(together, alone):
+            scores = [m.transform(df).select("p_churn").toPandas().p_churn for m in (one, other)]
+            assert np.allclose(*scores)
