@@ -97,6 +97,32 @@ def prefix_sums(df: DataFrame, partition_by: Sequence[str], order_key: str | Col
     return result.drop(*drop)
 
 
+def running_sums(df: DataFrame, group: Sequence[str], order: Sequence[str | Column],
+                 sums: Sequence[str]) -> DataFrame:
+    """Add ``<s>_before``: the sum of ``s`` over earlier rows of the same group.
+
+    Rows are cut into ranges of (group, order), each for one task, so a large group spans many
+    ranges and many small groups share one.  Each range is totalled per group, and the total is
+    carried to the next range; what is joined has a row per range and group that meet.  Keys may
+    have any type that sorts; NULLs come first unless ``order`` says otherwise.  Equal rows of a
+    range are in any order, so ``order`` must be total wherever that matters.
+    """
+    shared_dir(df.sparkSession)
+    at = df.repartitionByRange(*group, *order).withColumn("__range", F.spark_partition_id())
+    # Written once: another run of the sampling could cut the ranges elsewhere.
+    at = at.checkpoint()
+    keys = ["__range", *group]
+    across = Window.partitionBy(*group).orderBy("__range").rowsBetween(
+        Window.unboundedPreceding, -1)
+    totals = at.groupBy(*keys).agg(*[F.sum(s).alias(s) for s in sums])
+    carried = totals.select(*keys, *[
+        F.coalesce(F.sum(s).over(across), F.lit(0)).alias(f"__carried_{s}") for s in sums])
+    within = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return _join_on(at, carried, keys, "left").withColumns({
+        f"{s}_before": F.col(f"__carried_{s}") + F.coalesce(F.sum(s).over(within), F.lit(0))
+        for s in sums}).drop("__range", *[f"__carried_{s}" for s in sums])
+
+
 def value_counts(values: DataFrame, group: str, value: str) -> DataFrame:
     """(group, value, count) over non-NULL, non-NaN values; combined map-side before the shuffle."""
     kept = values.where(F.col(value).isNotNull() & ~F.isnan(F.col(value)))
