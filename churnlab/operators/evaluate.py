@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlab.functions.codes import ratio
-from churnlab.operators.ordered import materialized, prefix_sums
+from churnlab.operators.ordered import running_sums
 
 CELLS = [("tn", 0, 0), ("fp", 0, 1), ("fn", 1, 0), ("tp", 1, 1)]
 
@@ -62,11 +62,6 @@ def score_counts(df: DataFrame, by: Sequence[str], label: str = "churn",
         F.count_if(y == 1).alias("pos"), F.count_if(y == 0).alias("neg"))
 
 
-def _class_totals(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    return counts.groupBy(*by).agg(F.sum("pos").alias("positives"),
-                                   F.sum("neg").alias("negatives"))
-
-
 def roc_auc(df: DataFrame, by: Sequence[str], label: str = "churn",
             score: str = "p_churn") -> DataFrame:
     """Exact trapezoid area under the ROC curve per group; NULL when a class is absent.
@@ -75,7 +70,7 @@ def roc_auc(df: DataFrame, by: Sequence[str], label: str = "churn",
     counting one half: each distinct score adds neg * (positives above + pos / 2).
     """
     counts = score_counts(df, by, label, score)
-    above = prefix_sums(counts, by, score, ["pos"], descending=True)
+    above = running_sums(counts, by, [F.desc(score)], ["pos"])
     area = above.groupBy(*by).agg(
         F.sum(F.col("neg") * (F.col("pos_before") + F.col("pos") / 2.0)).alias("__pairs"),
         F.sum("pos").alias("__p"), F.sum("neg").alias("__n"))
@@ -117,16 +112,14 @@ def roc_points(df: DataFrame, by: Sequence[str], label: str = "churn",
     interior candidate is dropped when the counts step by the same amount into it and out
     of it (both second differences zero).  Groups lacking either class give no rows.
     """
-    counts = materialized(score_counts(df, by, label, score).withColumn("__one", F.lit(1)))
-    totals = _class_totals(counts, by).where(
-        (F.col("positives") > 0) & (F.col("negatives") > 0))
-    ranked = prefix_sums(counts, by, score, ["pos", "neg", "__one"], descending=True,
-                         materialize=False)
-    ranked = ranked.join(totals, on=list(by)).select(
+    counts = score_counts(df, by, label, score).withColumn("__one", F.lit(1))
+    ranked = running_sums(counts, by, [F.desc(score)], ["pos", "neg", "__one"], totals=True)
+    ranked = ranked.where("pos_total > 0 AND neg_total > 0").select(
         *by, F.col(score).alias("threshold"), "pos", "neg",
         (F.col("pos_before") + F.col("pos")).alias("tp"),
         (F.col("neg_before") + F.col("neg")).alias("fp"),
-        F.col("__one_before").alias("candidate"), "positives", "negatives")
+        F.col("__one_before").alias("candidate"), F.col("pos_total").alias("positives"),
+        F.col("neg_total").alias("negatives"))
     if drop_intermediate:
         following = ranked.select(
             *by, (F.col("candidate") - 1).alias("candidate"),
@@ -138,7 +131,7 @@ def roc_points(df: DataFrame, by: Sequence[str], label: str = "churn",
     else:
         kept = ranked
     kept = kept.withColumn("__kept", F.lit(1))
-    indexed = prefix_sums(kept, by, "candidate", ["__kept"])
+    indexed = running_sums(kept, by, ["candidate"], ["__kept"])
     points = indexed.select(
         *by, (F.col("__kept_before") + 1).cast("int").alias("point_index"),
         F.col("threshold").cast("double").alias("threshold"),

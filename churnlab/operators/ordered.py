@@ -1,10 +1,10 @@
 """Ordered computations that stay distributed: running sums, exact quantiles, order ranks.
 
-A window ordered over a whole group puts the group on one task.  Here the order key of
-each group is first cut into ranges at approximate quantiles, each range is totalled, the
-small table of range totals gives every range its offset, and the running sum is then a
-window within (group, range).  Work and memory per task are bounded by the range size, so
-a group holding a third of all rows is still spread over many tasks.
+A window ordered over a whole group puts the group on one task.  Here the rows are first cut
+into ranges of (group, order key), each range is totalled, the small table of range totals
+gives every range its offset, and the running sum is then a window within the range.  Work and
+memory per task are bounded by the range size, so a group holding a third of all rows is still
+spread over many tasks, and no row meets another by its group alone.
 
 Callers pre-aggregate to one row per distinct (group, key) where ties should count
 together (quantiles, ROC points); for row ranks they pass tie-breakers that make the order
@@ -20,9 +20,6 @@ from pyspark.sql import functions as F
 
 from churnlab.session import shared_dir
 
-DEFAULT_RANGES = 64
-
-
 def _join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on ``keys`` with NULL matching NULL, keeping one copy of each key column.
 
@@ -48,59 +45,12 @@ def materialized(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def prefix_sums(df: DataFrame, partition_by: Sequence[str], order_key: str | Column,
-                sums: Sequence[str], ranges: int = DEFAULT_RANGES, descending: bool = False,
-                tie_breakers: Sequence[str | Column] = (),
-                materialize: bool = True) -> DataFrame:
-    """Add ``<s>_before``: the sum of ``s`` over earlier rows of the same partition.
-
-    "Earlier" means a smaller order key (larger when ``descending``), then smaller
-    tie-breakers.  The order key must be numeric and not NaN; NULL keys come first.  The
-    input is read three times (range bounds, range totals, running sums), so it is
-    materialized first unless the caller already did.
-    """
-    key = F.col(order_key) if isinstance(order_key, str) else order_key
-    key = (-key if descending else key).cast("double")
-    parts = list(partition_by)
-    work = df.withColumn("__key", key)
-    if not parts:
-        work = work.withColumn("__part", F.lit(0))
-        parts = ["__part"]
-    if materialize:
-        work = materialized(work)
-    probabilities = [i / ranges for i in range(1, ranges)]
-    bounds = work.groupBy(*parts).agg(
-        F.percentile_approx("__key", probabilities, 10000).alias("__bounds"))
-    ranged = _join_on(work, bounds, parts, "left").withColumn(
-        "__range",
-        F.coalesce(F.size(F.filter("__bounds", lambda b: b < F.col("__key"))), F.lit(0)),
-    ).drop("__bounds")
-    totals = ranged.groupBy(*parts, "__range").agg(
-        *[F.sum(s).alias(f"__total_{s}") for s in sums])
-    across = Window.partitionBy(*parts).orderBy("__range").rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *parts, "__range",
-        *[F.coalesce(F.sum(f"__total_{s}").over(across), F.lit(0)).alias(f"__offset_{s}")
-          for s in sums])
-    tie = [F.col(t) if isinstance(t, str) else t for t in tie_breakers]
-    within = Window.partitionBy(*parts, "__range").orderBy(F.col("__key"), *tie).rowsBetween(
-        Window.unboundedPreceding, -1)
-    joined = _join_on(ranged, offsets, [*parts, "__range"], "left")
-    result = joined.withColumns({
-        f"{s}_before": F.col(f"__offset_{s}") + F.coalesce(F.sum(s).over(within), F.lit(0))
-        for s in sums
-    })
-    drop = ["__key", "__range", *[f"__offset_{s}" for s in sums]]
-    if "__part" in result.columns:
-        drop.append("__part")
-    return result.drop(*drop)
-
-
 def running_sums(df: DataFrame, group: Sequence[str], order: Sequence[str | Column],
-                 sums: Sequence[str]) -> DataFrame:
+                 sums: Sequence[str], totals: bool = False) -> DataFrame:
     """Add ``<s>_before``: the sum of ``s`` over earlier rows of the same group.
 
+    With ``totals``, ``<s>_total`` is the sum over the whole group.
+
     Rows are cut into ranges of (group, order), each for one task, so a large group spans many
     ranges and many small groups share one.  Each range is totalled per group, and the total is
     carried to the next range; what is joined has a row per range and group that meet.  Keys may
@@ -114,9 +64,9 @@ def running_sums(df: DataFrame, group: Sequence[str], order: Sequence[str | Colu
     keys = ["__range", *group]
     across = Window.partitionBy(*group).orderBy("__range").rowsBetween(
         Window.unboundedPreceding, -1)
-    totals = at.groupBy(*keys).agg(*[F.sum(s).alias(s) for s in sums])
-    carried = totals.select(*keys, *[
-        F.coalesce(F.sum(s).over(across), F.lit(0)).alias(f"__carried_{s}") for s in sums])
+    carried = at.groupBy(*keys).agg(*[F.sum(s).alias(s) for s in sums]).select(*keys, *[
+        F.coalesce(F.sum(s).over(across), F.lit(0)).alias(f"__carried_{s}") for s in sums], *[
+        F.sum(s).over(Window.partitionBy(*group)).alias(f"{s}_total") for s in sums if totals])
     within = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return _join_on(at, carried, keys, "left").withColumns({
         f"{s}_before": F.col(f"__carried_{s}") + F.coalesce(F.sum(s).over(within), F.lit(0))
@@ -130,18 +80,15 @@ def value_counts(values: DataFrame, group: str, value: str) -> DataFrame:
 
 
 def quantiles_from_counts(counts: DataFrame, group: str, value: str,
-                          probabilities: dict[str, float], materialize: bool = True) -> DataFrame:
+                          probabilities: dict[str, float]) -> DataFrame:
     """Exact interpolated quantiles per group from a (group, value, count) table.
 
     The quantile at fraction p is the value at position p*(n-1) of the ascending values,
     interpolated linearly between the neighbouring order statistics.  Returns group, n and
     one column per named probability.
     """
-    if materialize:
-        counts = materialized(counts)
-    ranked = prefix_sums(counts, [group], value, ["count"], materialize=False)
-    sizes = counts.groupBy(group).agg(F.sum("count").alias("n"))
-    ranked = ranked.join(sizes, on=group)
+    ranked = running_sums(counts, [group], [value], ["count"], totals=True).withColumnRenamed(
+        "count_total", "n")
     start = F.col("count_before")
     stop = F.col("count_before") + F.col("count")
     aggs = []

@@ -1,23 +1,22 @@
 """Profiling a raw table: schema counts, summary statistics, box plots and outliers.
 
-Numeric columns are turned into one long (column_name, value) table so every column is
-profiled by the same aggregate; exact quartiles come from the distributed ordered ranks in
-``ordered`` rather than from ``percentile``, which would hold every value of a column in
-one task's memory.
+All columns are profiled by the same few aggregates over the table as it is.  Exact quartiles
+come from ``selection``, which narrows a bracket around each instead of sorting or shuffling
+values.  What comes back is a row per column, however many rows the table has.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from churnlab.functions.codes import missing
-from churnlab.operators.ordered import materialized, quantiles_from_counts, value_counts
+from churnlab.operators.selection import number, quantiles
 
-QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+QUARTILES = (0.25, 0.5, 0.75)
 WHISKER_REACH = 1.5
 
 
@@ -55,78 +54,91 @@ def column_inventory(df: DataFrame, counts: dict[str, object] | None = None) ->
     return one_row.select(F.inline(F.array(*entries)))
 
 
-def describe(long: DataFrame, counts: DataFrame | None = None) -> DataFrame:
-    """count, mean, sample deviation, min, interpolated quartiles and max per column_name.
+DESCRIPTION = ("column_name string, count bigint, mean double, std double, min double, "
+               "p25 double, p50 double, p75 double, max double")
+BOX = ("column_name string, q1 double, median double, q3 double, lower_fence double, "
+       "upper_fence double, lower_whisker double, upper_whisker double, outliers bigint")
 
-    ``counts`` is an already materialized (column_name, value, count) table to reuse.
-    """
-    base = long.groupBy("column_name").agg(
-        F.count("value").alias("count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-    )
-    if counts is None:
-        counts = materialized(value_counts(long, "column_name", "value"))
-    quartiles = quantiles_from_counts(counts, "column_name", "value",
-                                      {"p25": 0.25, "p50": 0.5, "p75": 0.75}, materialize=False)
-    joined = base.join(quartiles.drop("n"), on="column_name", how="left")
-    return joined.select("column_name", "count", "mean", "std", "min", "p25", "p50", "p75",
-                         "max")
-
-
-def fences(quartiles: DataFrame, reach: float = WHISKER_REACH) -> DataFrame:
-    iqr = F.col("q3") - F.col("q1")
-    return quartiles.withColumns({
-        "lower_fence": F.col("q1") - F.lit(reach) * iqr,
-        "upper_fence": F.col("q3") + F.lit(reach) * iqr,
-    })
-
-
-def box_stats(long: DataFrame, reach: float = WHISKER_REACH,
-              counts: DataFrame | None = None) -> DataFrame:
+
+def _per_column(df: DataFrame, columns: Sequence[str], aggregates) -> list[Row]:
+    """``aggregates(column)``, a struct, for each column from one pass over ``df``."""
+    return list(df.agg(*[aggregates(c).alias(f"c{n}") for n, c in enumerate(columns)]).first())
+
+
+def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """count, mean, sample deviation, min, interpolated quartiles and max per column_name."""
+    def summary(column: str) -> Column:
+        value = number(column)
+        return F.struct(F.count(value).alias("count"), F.avg(value).alias("mean"),
+                        F.stddev_samp(value).alias("std"), F.min(value).alias("min"),
+                        F.max(value).alias("max"))
+
+    found = dict(zip(columns, _per_column(df, columns, summary)))
+    quartiles = quantiles(df, {c: row["count"] for c, row in found.items()}, QUARTILES)
+    return df.sparkSession.createDataFrame(
+        [(c, row["count"], row.mean, row.std, row.min, *quartiles[c], row.max)
+         for c, row in found.items()], DESCRIPTION)
+
+
+def fences(quartiles: Sequence[float | None], reach: float = WHISKER_REACH
+           ) -> tuple[float | None, float | None]:
+    """The lower and the upper fence of a box; None without quartiles."""
+    if quartiles[0] is None:
+        return None, None
+    span = reach * (quartiles[2] - quartiles[0])
+    return quartiles[0] - span, quartiles[2] + span
+
+
+def exact_quartiles(df: DataFrame, columns: Sequence[str]) -> dict[str, list[float | None]]:
+    counts = _per_column(df, columns, lambda c: F.count(number(c)))
+    return quantiles(df, dict(zip(columns, counts)), QUARTILES)
+
+
+def box_stats(df: DataFrame, columns: Sequence[str], reach: float = WHISKER_REACH) -> DataFrame:
     """Quartiles, fences, whiskers (clamped to the box) and outlier count per column_name."""
-    if counts is None:
-        counts = materialized(value_counts(long, "column_name", "value"))
-    quartiles = quantiles_from_counts(counts, "column_name", "value", QUARTILES,
-                                      materialize=False)
-    fenced = fences(quartiles, reach).drop("n")
-    v = F.col("value")
-    inside_low = v >= F.col("lower_fence")
-    inside_high = v <= F.col("upper_fence")
-    stats = counts.join(fenced, on="column_name").groupBy("column_name").agg(
-        F.min(F.when(inside_low, v)).alias("__low"),
-        F.max(F.when(inside_high, v)).alias("__high"),
-        F.sum(F.when(~inside_low | ~inside_high, F.col("count")).otherwise(F.lit(0)))
-        .alias("outliers"),
-    )
-    result = fenced.join(stats, on="column_name")
-    return result.select(
-        "column_name", "q1", "median", "q3", "lower_fence", "upper_fence",
-        F.least(F.col("__low"), F.col("q1")).alias("lower_whisker"),
-        F.greatest(F.col("__high"), F.col("q3")).alias("upper_whisker"),
-        F.col("outliers").cast("bigint").alias("outliers"),
-    )
-
-
-def outlier_rows(long: DataFrame, fence_table: DataFrame) -> DataFrame:
-    """Long rows whose value lies beyond its column's fences; NULL values never qualify."""
-    bounds = fence_table.select("column_name", "lower_fence", "upper_fence")
-    v = F.col("value")
-    return long.join(F.broadcast(bounds), on="column_name").where(
-        (v < F.col("lower_fence")) | (v > F.col("upper_fence")))
+    quartiles = exact_quartiles(df, columns)
+
+    def whiskers(column: str) -> Column:
+        value = number(column)
+        low, high = map(F.lit, fences(quartiles[column], reach))
+        return F.struct(F.min(F.when(value >= low, value)).alias("low"),
+                        F.max(F.when(value <= high, value)).alias("high"),
+                        F.count_if((value < low) | (value > high)).alias("outliers"))
+
+    rows = []
+    for column, row in zip(columns, _per_column(df, columns, whiskers)):
+        q1, median, q3 = quartiles[column]
+        ends = (None, None) if q1 is None else (min(row.low, q1), max(row.high, q3))
+        rows.append((column, q1, median, q3, *fences(quartiles[column], reach), *ends,
+                     row.outliers))
+    return df.sparkSession.createDataFrame(rows, BOX)
+
+
+def outlier_rows(df: DataFrame, columns: Sequence[str], ids: Sequence[str] = (),
+                 reach: float = WHISKER_REACH) -> DataFrame:
+    """(ids, column_name, value, lower_fence, upper_fence) of every value beyond its fences.
+
+    The fences are constants of the plan, so rows are filtered where they are read.
+    """
+    limits = {c: fences(q, reach) for c, q in exact_quartiles(df, columns).items()}
+    entries = [F.when((number(c) < low) | (number(c) > high), F.struct(
+        F.lit(c).alias("column_name"), number(c).alias("value"), F.lit(low).alias("lower_fence"),
+        F.lit(high).alias("upper_fence"))) for c, (low, high) in limits.items() if low is not None]
+    if not entries:
+        entries = [F.lit(None).cast("struct<column_name:string,value:double,lower_fence:double,"
+                                    "upper_fence:double>")]
+    return df.select(*ids, F.inline(F.array_compact(F.array(*entries))))
 
 
 def approx_quartiles(long: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Quartiles from a one-pass sketch: each is an actual value within ~1/accuracy of its rank."""
     sketch = long.where(F.col("value").isNotNull()).groupBy("column_name").agg(
         F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy).alias("__q"))
-    return fences(sketch.select(
-        "column_name",
-        F.col("__q")[0].alias("q1"), F.col("__q")[1].alias("median"),
-        F.col("__q")[2].alias("q3"),
-    ))
+    q1, q3 = F.col("__q")[0], F.col("__q")[2]
+    span = F.lit(WHISKER_REACH) * (q3 - q1)
+    return sketch.select("column_name", q1.alias("q1"), F.col("__q")[1].alias("median"),
+                         q3.alias("q3"), (q1 - span).alias("lower_fence"),
+                         (q3 + span).alias("upper_fence"))
 
 
 def null_count(column: str, dtype: str):

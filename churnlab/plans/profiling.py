@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from churnlab.functions.schema import NUMERIC_ATTRIBUTES
 from churnlab.operators import profile
-from churnlab.operators.ordered import materialized, value_counts
 from churnlab.sources.tables import CHURN_TRAIN_RAW, read_raw
 
 
@@ -34,22 +33,18 @@ def null_counts(spark: SparkSession, root: str) -> DataFrame:
 def describe_numeric(spark: SparkSession, root: str) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max of each numeric column."""
     raw = _raw(spark, root)
-    return profile.describe(profile.long_values(raw, profile.numeric_column_names(raw)))
+    return profile.describe(raw, profile.numeric_column_names(raw))
 
 
 def boxplot_stats(spark: SparkSession, root: str) -> DataFrame:
     """Box-plot numbers of each numeric column: quartiles, fences, whiskers, outliers."""
     raw = _raw(spark, root)
-    return profile.box_stats(profile.long_values(raw, profile.numeric_column_names(raw)))
+    return profile.box_stats(raw, profile.numeric_column_names(raw))
 
 
 def iqr_outliers(spark: SparkSession, root: str) -> DataFrame:
     """Raw values of the seven attributes beyond their column's box-plot fences."""
-    raw = _raw(spark, root)
-    long = profile.long_values(raw, NUMERIC_ATTRIBUTES, ids=["customerid"])
-    bounds = profile.box_stats(long)
-    return profile.outlier_rows(long, bounds).select(
-        "customerid", "column_name", "value", "lower_fence", "upper_fence")
+    return profile.outlier_rows(_raw(spark, root), NUMERIC_ATTRIBUTES, ids=["customerid"])
 
 
 def approx_boxplot_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -64,12 +59,11 @@ def eda_profile_report(spark: SparkSession, root: str) -> DataFrame:
     raw = _raw(spark, root)
     inventory = profile.column_inventory(
         raw, {"non_null": profile.present_count, "nulls": profile.null_count})
-    long = profile.long_values(raw, profile.numeric_column_names(raw))
-    counts = materialized(value_counts(long, "column_name", "value"))
-    stats = profile.describe(long, counts).select(
+    numeric = profile.numeric_column_names(raw)
+    stats = profile.describe(raw, numeric).select(
         "column_name", "mean", "std", "min", F.col("p25").alias("q1"),
         F.col("p50").alias("median"), F.col("p75").alias("q3"), "max")
-    boxes = profile.box_stats(long, counts=counts).select(
+    boxes = profile.box_stats(raw, numeric).select(
         "column_name", "lower_whisker", "upper_whisker", "outliers")
     report = inventory.join(stats, on="column_name", how="left").join(
         boxes, on="column_name", how="left")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from churnlab.functions.codes import ratio
 from churnlab.operators import evaluate
-from churnlab.operators.ordered import prefix_sums
+from churnlab.operators.ordered import running_sums
 from churnlab.plans.evaluation import labelled_scores
 from churnlab.sources.tables import CHURN_TEST_RAW, read_raw
 
@@ -44,7 +44,7 @@ def best_f1_threshold(spark: SparkSession, root: str) -> DataFrame:
     logged = evaluate.with_metrics(evaluate.confusion_counts(scores, ["run_id", "model_name"]))
     runs = logged.select("run_id", "model_name", (F.col("tp") + F.col("fn")).alias("churners"),
                          F.col("f1_score").alias("logged_f1"))
-    ranked = prefix_sums(counts, ["run_id"], "p_churn", ["pos", "neg"], descending=True)
+    ranked = running_sums(counts, ["run_id"], [F.desc("p_churn")], ["pos", "neg"])
     tp = F.col("pos_before") + F.col("pos")
     flagged = tp + F.col("neg_before") + F.col("neg")
     at = ranked.join(F.broadcast(runs.select("run_id", "churners")), "run_id").select(
