@@ -21,6 +21,7 @@ import json
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -108,6 +109,8 @@ class Forest:
     left_out: int
     start: float
     gains: np.ndarray
+    #: Which of the binnings of the rows it is grown on.
+    binning: int = 0
     shift: float = 0.0
     grown: list[Tree] = field(default_factory=list)
     saved: list[dict] = field(default_factory=list)
@@ -136,8 +139,8 @@ class Bins:
 
 
 def training_blocks(rows: DataFrame, features: list[str], label: str, fold: Column,
-                    bins: Bins) -> RDD:
-    """Blocks of (cells, labels, folds) of the rows that have a label."""
+                    binnings: Sequence[Bins]) -> RDD:
+    """Blocks of (cells by binning, labels, folds) of the rows that have a label."""
     slim = rows.where(F.col(label).isNotNull()).select(
         *[F.col(f).cast("double") for f in features], F.col(label).cast("double"),
         fold.cast("int"))
@@ -146,12 +149,14 @@ def training_blocks(rows: DataFrame, features: list[str], label: str, fold: Colu
         for batch in batches:
             *columns, y, folds = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([part.tobytes()]) for part in (bins.of(columns), y, folds)],
+                [pa.array([part.tobytes()]) for part in (
+                    np.stack([bins.of(columns) for bins in binnings]), y, folds)],
                 ["cells", "labels", "folds"])
 
     def unpacked(row) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        return (np.frombuffer(row[0], np.int32).reshape(-1, len(features)),
-                np.frombuffer(row[1], np.float64), np.frombuffer(row[2], np.int32))
+        labels = np.frombuffer(row[1], np.float64)
+        return (np.frombuffer(row[0], np.int32).reshape(len(binnings), len(labels), -1), labels,
+                np.frombuffer(row[2], np.int32))
 
     tasks = max(1, -(-slim.count() // TASK_ROWS))
     return slim.coalesce(tasks).mapInArrow(
@@ -168,6 +173,25 @@ def churned_shares(blocks: RDD, left_out: Sequence[int]) -> list[float]:
             for churned, n in blocks.map(counted).reduce(np.add)]
 
 
+def ordered_sum(parts: RDD) -> np.ndarray:
+    """The sum of the arrays in ``parts``, always added in the order of the partitions.
+
+    The order decides how a sum is rounded, and with it which of two equal splits is taken.
+    """
+    if parts.getNumPartitions() > DIRECT_PARTITIONS:
+        size = math.isqrt(parts.getNumPartitions())
+
+        def numbered(n: int, arrays: Iterator[np.ndarray]) -> Iterator[tuple]:
+            return ((n // size, (n, array)) for array in arrays)
+
+        def added(group: tuple) -> tuple[int, np.ndarray]:
+            return group[0], sum(array for _, array in sorted(group[1], key=itemgetter(0)))
+
+        groups = parts.mapPartitionsWithIndex(numbered).groupByKey(size).map(added).collect()
+        return sum(array for _, array in sorted(groups, key=itemgetter(0)))
+    return sum(parts.collect())
+
+
 def level_sums(blocks: RDD, booster: _Booster, trees: list[Tree], open_nodes: list[list[int]],
                forests: list[Forest], cells: int) -> np.ndarray:
     """Statistics per (open node, cell) of the trees being grown, one after the other."""
@@ -178,13 +202,14 @@ def level_sums(blocks: RDD, booster: _Booster, trees: list[Tree], open_nodes: li
         places.append(place)
         n_nodes += len(nodes)
     statistics = booster.statistics()
-    members = [(tree, place, forest.shift, forest.left_out)
+    members = [(tree, place, forest.shift, forest.left_out, forest.binning)
                for tree, place, forest in zip(trees, places, forests)]
 
     def summed(part: Iterator[tuple]) -> Iterator[np.ndarray]:
         total = 0.0
-        for found, y, folds, margins in part:
-            for (tree, place, shift, left_out), margin in zip(members, margins):
+        for binned, y, folds, margins in part:
+            for (tree, place, shift, left_out, binning), margin in zip(members, margins):
+                found = binned[binning]
                 at = place[tree.leaves(found)]
                 kept = (at >= 0) & (folds != left_out)
                 index = (at[kept, None] * cells + found[kept]).ravel()
@@ -194,8 +219,7 @@ def level_sums(blocks: RDD, booster: _Booster, trees: list[Tree], open_nodes: li
         if not np.isscalar(total):
             yield total
 
-    depth = 1 if blocks.getNumPartitions() <= DIRECT_PARTITIONS else 2
-    total = blocks.mapPartitions(summed).treeReduce(np.add, depth)
+    total = ordered_sum(blocks.mapPartitions(summed))
     return np.moveaxis(total.reshape(len(total), n_nodes, cells), 0, 2)
 
 
@@ -246,19 +270,22 @@ class _Booster(Estimator, _BoostParams, _Persistable):
                   left_out: Sequence[int] = (NO_FOLD,)) -> list[_BoostedModel]:
         """Models for each fold left out and learning rate, grown in the same passes.
 
-        They come fold by fold.  The column ``fold`` is read if ``left_out`` is given; only
-        the places where features may be cut come from the rows of all folds.
+        They come fold by fold.  The column ``fold`` is read if ``left_out`` is given, and
+        nothing of a model comes from the fold that it leaves out, nor do the places where
+        features may be cut.
         """
         features = self.getOrDefault(self.featureCols)
         label = self.getOrDefault(self.labelCol)
-        bins = Bins(quantile_edges(dataset, features, self.getOrDefault(self.maxBins)))
         fold = F.lit(0) if set(left_out) == {NO_FOLD} else F.col("fold")
+        bins = [Bins(quantile_edges(dataset.where(fold != k), features,
+                                    self.getOrDefault(self.maxBins))) for k in left_out]
         rows = training_blocks(dataset, features, label, fold, bins).persist(
             StorageLevel.MEMORY_AND_DISK)
-        forests = [Forest(rate, k, self.start(churned), np.zeros(len(features)))
-                   for k, churned in zip(left_out, churned_shares(rows, left_out))
+        forests = [Forest(rate, k, self.start(churned), np.zeros(len(features)), binning)
+                   for binning, (k, churned) in enumerate(
+                       zip(left_out, churned_shares(rows, left_out)))
                    for rate in rates]
-        starts = [f.start for f in forests]
+        starts, binnings = [f.start for f in forests], [f.binning for f in forests]
 
         def with_margins(block: tuple) -> tuple:
             return *block, [np.full(len(block[1]), start) for start in starts]
@@ -271,9 +298,9 @@ class _Booster(Estimator, _BoostParams, _Persistable):
             latest = [f.grown[:] if renewed else f.grown[-1:] for f in forests]
 
             def moved(block: tuple, latest=latest) -> tuple:
-                found, y, folds, margins = block
-                return found, y, folds, [m + sum(t.values(found) for t in trees)
-                                         for m, trees in zip(margins, latest)]
+                binned, y, folds, margins = block
+                return binned, y, folds, [m + sum(t.values(binned[n]) for t in trees)
+                                          for m, trees, n in zip(margins, latest, binnings)]
 
             before = current
             current = (rows.map(with_margins) if renewed else before).map(moved).persist(
@@ -285,7 +312,7 @@ class _Booster(Estimator, _BoostParams, _Persistable):
             blocks.unpersist()
         return [self.model(forest) for forest in forests]
 
-    def _grow(self, blocks: RDD, forests: list[Forest], bins: Bins) -> None:
+    def _grow(self, blocks: RDD, forests: list[Forest], binnings: list[Bins]) -> None:
         """Add a tree to every forest, level by level."""
         depth = self.getOrDefault(self.maxDepth)
         trees = [Tree(depth) for _ in forests]
@@ -295,16 +322,17 @@ class _Booster(Estimator, _BoostParams, _Persistable):
         for level in range(depth):
             if not any(open_nodes):
                 break
-            sums = level_sums(blocks, self, trees, open_nodes, forests, bins.cells)
-            left = bins.left_sums(sums)
-            total = left[:, bins.starts[1] - 1]
-            with np.errstate(divide="ignore", invalid="ignore"):
-                gains = self.gain(left, total[:, None] - left)
-            gains = np.where(bins.can_cut & np.isfinite(gains), gains, -np.inf)
-            at = 0
+            every = level_sums(blocks, self, trees, open_nodes, forests,
+                               max(bins.cells for bins in binnings))
             for i, forest in enumerate(forests):
-                following = []
-                for node in open_nodes[i]:
+                bins, nodes, following = binnings[forest.binning], open_nodes[i], []
+                left = bins.left_sums(every[:len(nodes), :bins.cells])
+                every = every[len(nodes):]
+                total = left[:, bins.starts[1] - 1]
+                with np.errstate(divide="ignore", invalid="ignore"):
+                    gains = self.gain(left, total[:, None] - left)
+                gains = np.where(bins.can_cut & np.isfinite(gains), gains, -np.inf)
+                for at, node in enumerate(nodes):
                     cell = int(np.argmax(gains[at]))
                     if gains[at, cell] > self.least_gain:
                         feature = int(bins.feature[cell])
@@ -318,7 +346,6 @@ class _Booster(Estimator, _BoostParams, _Persistable):
                         following += [2 * node, 2 * node + 1]
                     else:
                         leaves[i][node] = total[at]
-                    at += 1
                 open_nodes[i] = following
         for forest, tree, split, ends in zip(forests, trees, splits, leaves):
             for node, found in ends.items():

@@ -7,6 +7,7 @@ import datetime as dt
 import numpy as np
 import pytest
 
+from churnlab.models import boosting
 from churnlab.models.boosting import (
     NO_FOLD, GradientBoostClassifier, NewtonBoostClassifier, StumpBoostClassifier,
 )
@@ -79,3 +80,24 @@ def test_boosters_of_all_folds_match_single_fits(spark):
         for one, other in zip(together, alone):
             scores = [m.transform(df).select("p_churn").toPandas().p_churn for m in (one, other)]
             assert np.allclose(*scores)
+
+
+def test_left_out_fold_moves_no_cut(spark):
+    rng = np.random.default_rng(6)
+    fold = np.arange(600) % 3
+    values = rng.normal(size=600) + 50 * (fold == 1)  # the left-out fold lies elsewhere
+    df = spark.createDataFrame([(float(v), int(rng.random() < 1 / (1 + np.exp(-v))), int(k))
+                                for v, k in zip(values, fold)], "a double, churn int, fold int")
+    booster = GradientBoostClassifier(featureCols=["a"], numRounds=2, maxBins=8)
+    together = booster.fit_rates(df, [0.1], [1, NO_FOLD])[0]
+    assert together.tree_list() == booster.fit(df.where("fold <> 1")).tree_list()
+
+
+def test_sums_are_added_in_order(spark, monkeypatch):
+    arrays = np.random.default_rng(1).normal(size=(40, 3)) * 10.0 ** np.arange(-20, 20)[:, None]
+    parts = spark.sparkContext.parallelize(list(arrays), 40)
+    size = 6
+    want = sum(sum(arrays[n:n + size]) for n in range(0, 40, size))
+    assert (boosting.ordered_sum(parts) == want).all()
+    monkeypatch.setattr(boosting, "DIRECT_PARTITIONS", 40)
+    assert (boosting.ordered_sum(parts) == sum(arrays)).all()
