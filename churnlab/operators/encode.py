@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlab.functions.codes import indicator, indicator_name, ordinal_code
@@ -12,29 +12,50 @@ from churnlab.functions.schema import (
     CATEGORY_LEVELS, CONTRACT_LEVELS, NUMERIC_ATTRIBUTES, SCORING_FEATURES,
     SUBSCRIPTION_LEVELS,
 )
+from churnlab.operators.ordered import running_sums
+
+
+#: Levels that are coded by a constant of the plan; rows with rarer ones meet the code table.
+DIRECT_LEVELS = 200
 
 
 def frequency_codes(df: DataFrame, column: str, code_column: str | None = None) -> DataFrame:
     """Code table of a text column: (level, rows, code) with code 0.0 for the most frequent.
 
     Equal counts order by the level ascending (code-point order), as a fitted
-    frequency-descending string indexer does.  The ranking runs over the aggregated level
-    table, whose size is the number of distinct levels, not the number of rows.
+    frequency-descending string indexer does.  The most frequent levels are found first; if there
+    are more, all are numbered by running sums, so no task ranks every level.
     """
     code_column = code_column or f"{column}_index"
     levels = df.groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
-    order = Window.orderBy(F.col("rows").desc(), F.col(column).asc())
-    return levels.select(
-        column, "rows",
-        (F.row_number().over(order) - 1).cast("double").alias(code_column),
-    )
+    order = [F.desc("rows"), F.asc(column)]
+    top = levels.orderBy(*order).limit(DIRECT_LEVELS + 1).collect()
+    if len(top) <= DIRECT_LEVELS:
+        return df.sparkSession.createDataFrame(
+            [(level, rows, float(code)) for code, (level, rows) in enumerate(top)],
+            f"{column} {dict(df.dtypes)[column]}, rows bigint, {code_column} double")
+    numbered = running_sums(levels.withColumn("one", F.lit(1)), [], order, ["one"])
+    return numbered.select(column, "rows", F.col("one_before").cast("double").alias(code_column))
 
 
 def apply_frequency_codes(df: DataFrame, codes: DataFrame, column: str,
                           code_column: str | None = None) -> DataFrame:
-    """Attach a fitted code table; a level missing from the table gets NULL."""
+    """Attach a fitted code table; a level missing from the table gets NULL.
+
+    Frequent levels hold most rows, and these are coded where they are; only rows with other
+    levels are joined with the table.
+    """
     code_column = code_column or f"{column}_index"
-    return df.join(codes.select(column, code_column), on=column, how="left")
+    codes = codes.select(F.col(column).alias("__level"), code_column)
+    frequent = codes.where(F.col(code_column) < DIRECT_LEVELS).collect()
+    constants = [F.lit(v) for level, code in frequent if level is not None for v in (level, code)]
+    known = F.create_map(*constants) if constants else F.lit(None).cast("map<string,double>")
+    direct = df.withColumn(code_column, known[F.col(column)])
+    if len(frequent) < DIRECT_LEVELS:
+        return direct
+    rare = F.coalesce(~F.array_contains(F.map_keys(known), F.col(column)), F.lit(False))
+    return direct.where(~rare).unionByName(df.where(rare).join(
+        codes, F.col(column) == F.col("__level"), "left").drop("__level"))
 
 
 def add_ordinal_indexes(df: DataFrame,

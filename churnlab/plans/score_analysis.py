@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from churnlab.functions.codes import ratio
 from churnlab.operators import evaluate
+from churnlab.operators.calibrate import calibrate
 from churnlab.operators.ordered import running_sums
 from churnlab.plans.evaluation import labelled_scores
-from churnlab.sources.tables import CHURN_TEST_RAW, read_raw
+from churnlab.sources.tables import CHURN_TEST_RAW, HOLDOUT_SCORES, read_raw, read_table
 
 BANDS = 10
 SEGMENT_ATTRIBUTES = ["gender", "subscription_type", "contract_length"]
@@ -33,6 +34,21 @@ def score_calibration(spark: SparkSession, root: str) -> DataFrame:
              (F.col("churn_rate") - F.col("mean_score")).alias("gap"))
 
 
+CALIBRATION_FOLDS = 3
+
+
+def calibrated_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every logged score as a probability learnt from the customers of the other folds."""
+    fold = F.pmod("customer_id", F.lit(CALIBRATION_FOLDS)).cast("int")
+    scores = read_table(spark, root, HOLDOUT_SCORES).select(
+        "run_id", "customer_id", "model_name", fold.alias("fold"), "p_churn", "churn")
+    counts = evaluate.score_counts(scores, ["run_id", "fold"])
+    others = F.array_remove(F.array(*map(F.lit, range(CALIBRATION_FOLDS))), F.col("fold"))
+    learnt = counts.withColumn("fold", F.explode(others)).groupBy("run_id", "fold", "p_churn").agg(
+        F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+    return calibrate(scores.drop("churn"), learnt, ["run_id", "fold"], "p_churn", "p_calibrated")
+
+
 def best_f1_threshold(spark: SparkSession, root: str) -> DataFrame:
     """The cut-off of each run with the highest F1, beside the F1 of the logged classes.
 

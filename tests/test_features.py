@@ -6,6 +6,7 @@ import json
 
 import pytest
 
+from churnlab.operators import encode
 from churnlab.operators.scaling import (
     balanced_weights, column_stats, scaled_long, stratified_folds,
 )
@@ -64,3 +65,20 @@ def test_payload_reads_back(spark, data_root):
                                 "payment_delay", "total_spend", "gender_index",
                                 "last_interaction", "subscription_type_index",
                                 "contract_length_index"]
+
+
+def test_rare_levels_are_coded_like_frequent_ones(spark, monkeypatch):
+    levels = [f"level{n % 40 if n % 3 else n % 7}" for n in range(2000)] + [None] * 5
+    df = spark.createDataFrame([(n, v) for n, v in enumerate(levels)], "id int, g string")
+
+    def coded():
+        codes = encode.frequency_codes(df, "g")
+        return sorted(codes.collect(), key=repr), sorted(
+            encode.apply_frequency_codes(df, codes, "g").collect())
+
+    everything = coded()
+    monkeypatch.setattr(encode, "DIRECT_LEVELS", 5)
+    assert coded() == everything
+    codes, rows = everything
+    assert sorted(code for *_, code in codes) == list(range(len(codes)))
+    assert [r.g_index is None for r in rows] == [g is None for g in levels]
