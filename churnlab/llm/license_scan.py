@@ -3,7 +3,8 @@
 The templates are fingerprinted by winnowing: of every few consecutive word-gram hashes the
 smallest is kept.  An inverted index from these fingerprints to template positions picks
 candidates; a banded alignment of words then confirms a candidate and measures how much of the
-template is there, allowing for changed, missing and added words.
+template is there, allowing for changed, missing and added words.  Numbers and the words that tell
+variants of a license apart must agree exactly, so an unknown version or variant has no name.
 """
 
 from __future__ import annotations
@@ -39,14 +40,34 @@ TEMPLATES = {
         "of the GNU General Public License as published by the Free Software Foundation, either "
         "version 3 of the License, or (at your option) any later version.",
     ],
-    "BSD-3-Clause": [
+    "GPL-2.0": [
+        "This work is licensed under the GNU General Public License, version 2.",
+        "This program is free software; you can redistribute it and/or modify it under the terms "
+        "of the GNU General Public License as published by the Free Software Foundation; either "
+        "version 2 of the License, or (at your option) any later version.",
+    ],
+    "LGPL-3.0": ["This work is licensed under the GNU Lesser General Public License, version 3."],
+    "AGPL-3.0": ["This work is licensed under the GNU Affero General Public License, version 3."],
+    # The two-clause and the three-clause license open alike; only the longer one has the second
+    # sentence.
+    "BSD": [
         "Redistribution and use in source and binary forms, with or without modification, are "
         "permitted provided that the following conditions are met",
     ],
+    "BSD-3-Clause": [
+        "Neither the name of the copyright holder nor the names of its contributors may be used to "
+        "endorse or promote products derived from this software without specific prior written "
+        "permission",
+    ],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
+    "CC-BY-ND-4.0": ["Licensed under CC BY-ND 4.0."],
+    "CC-BY-NC-SA-4.0": ["Licensed under CC BY-NC-SA 4.0."],
     "CC-BY-4.0": ["Licensed under CC BY 4.0."],
 }
+#: Words that name another license where they are added to a notice or lack from it.
+TELLING = {"affero", "lesser", "library", "nc", "nd", "sa", "noncommercial", "noderivatives",
+           "noderivs", "sharealike"}
 GRAM_WORDS = 3
 #: Of so many consecutive grams one is kept, so any shared run of four words is noticed.
 WINNOWED = 2
@@ -108,6 +129,11 @@ def align(template: Sequence[str], words: Sequence[str], diagonal: int) -> tuple
     return best[1], best[2], best[3]
 
 
+def telling(words: Sequence[str]) -> list[str]:
+    """The numbers and the variants' names among ``words``, in order."""
+    return [word for word in words if word in TELLING or word.isdigit()]
+
+
 class LicenseIndex:
     """Templates, and the inverted index from their fingerprints to their positions."""
 
@@ -121,10 +147,22 @@ class LicenseIndex:
             for at, gram in enumerate(_grams(self._hashed(words)).tolist()):
                 self.index[gram].append((number, at))
         self.indexed = np.array(sorted(self.index), np.uint64)
+        self.grams = [np.unique(_grams(self._hashed(words))) for _, words in self.texts]
 
     def _hashed(self, words: list[str]) -> np.ndarray:
         return np.fromiter(map(self.hashes.__getitem__, words), np.uint64, len(words))
 
+    def _hopeless(self, number: int, diagonal: int, grams: np.ndarray) -> bool:
+        """Whether too few grams lie near a diagonal for enough words of a template to match.
+
+        Each word that is changed, missing or added breaks at most ``GRAM_WORDS`` grams.
+        """
+        size = len(self.texts[number][1])
+        least = size - GRAM_WORDS + 1 - GRAM_WORDS * int((1 - MIN_COVERAGE) * size + 1e-9)
+        near = grams[max(0, diagonal - BAND):max(0, diagonal + size + BAND)]
+        return least > 0 and np.isin(self.grams[number], near).sum() < min(
+            least, len(self.grams[number]))
+
     def scan(self, text: str) -> list[Match]:
         """The licenses in a text with character spans, in order and without overlaps."""
         words = WORD.findall(text.lower())
@@ -140,9 +178,14 @@ class LicenseIndex:
         for number, diagonal in candidates:
             if diagonal - reached.get(number, -BAND - 1) <= BAND // 2:
                 continue  # within the band of the alignment before
+            if self._hopeless(number, diagonal, grams):
+                continue
             name, template = self.texts[number]
             matched, start, stop = align(template, words, diagonal)
-            if matched >= MIN_COVERAGE * len(template):
+            lacking = len(template) - matched
+            around = words[max(0, start - lacking):stop + lacking]
+            # What lacks at an end may be there in another form, such as another version.
+            if matched >= MIN_COVERAGE * len(template) and telling(around) == telling(template):
                 found.add((start, -stop, -matched / len(template), -matched, name))
                 reached[number] = diagonal
         if not found:

@@ -177,18 +177,19 @@ def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: s
                             shingle: int = SHINGLE_WORDS, most_bits: int = MAX_BITS) -> DataFrame:
     """``docs`` with one row of every near-duplicate group, that with the smallest id.
 
-    Where that id is repeated, one of its rows stays.  Rows with a NULL id can't stand for a
-    group, and stay.
+    A row is known by its id and its text, so groups keep a row each where ids are repeated.
+    Rows with a NULL id stand for a group only if none of it has an id.
     """
-    groups = written_once(near_duplicates(docs, id_col, text_col, shingle, most_bits), "groups")
-    surplus = groups.where(F.col(id_col) != F.col("component_id")).select(
-        F.col(id_col).alias("surplus")).distinct()
-    kept = docs.join(surplus, docs[id_col] == surplus["surplus"], "left_anti")
-    n, distinct = groups.agg(F.count(id_col), F.count_distinct(id_col)).first()
-    if n == distinct:
-        return kept
-    return kept.where(F.col(id_col).isNotNull()).dropDuplicates([id_col]).unionByName(
-        kept.where(F.col(id_col).isNull()))
+    row = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"),
+                   F.xxhash64(text_col).alias("text_hash"))
+    groups = written_once(near_duplicates(
+        docs.select(row.alias("row"), F.col(text_col).alias("text")), "row", "text", shingle,
+        most_bits), "groups")
+    surplus = groups.where("row <> component_id").select(F.col("row").alias("surplus")).distinct()
+    kept = docs.withColumn("__row", row).join(surplus, F.col("__row") == F.col("surplus"),
+                                              "left_anti")
+    n, distinct = groups.agg(F.count("row"), F.count_distinct("row")).first()
+    return (kept if n == distinct else kept.dropDuplicates(["__row"])).drop("__row")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

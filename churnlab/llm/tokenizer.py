@@ -20,6 +20,8 @@ from collections.abc import Callable
 REMEMBERED = 500_000
 #: Texts up to this code point are split by ``re``, others by the library's own splitter.
 LATIN_END = 0x24F
+#: The faster library fails on runs of a million white-space characters; these are left to the other.
+LONG_RUN = 100_000
 CONTRACTIONS = "'(?:s|t|re|ve|m|ll|d)"
 WHITE_SPACE = "\\t-\\r \\x85\\xa0"
 SPLIT = r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -120,9 +122,14 @@ class ByteLevelTokenizer:
         mapped = piece.encode().decode("latin-1").translate(self.byte_letters)
         return 1 if mapped in self.vocabulary else len(self.library.model.tokenize(mapped))
 
+    def _has_long_run(self, text: str) -> bool:
+        return len(text) >= LONG_RUN and any(
+            run.end() - run.start() >= LONG_RUN for run in re.finditer(r"\s+", text))
+
     def packed_ids(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
-        if self.beyond_latin(text) or any(s in text for s in self.special):
+        if self.beyond_latin(text) or any(s in text for s in self.special) \
+                or self._has_long_run(text):
             ids = self.library.encode(text, add_special_tokens=False).ids
         else:
             ids = self.fast.encode_ordinary(text)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from churnlab.llm.decontamination import find_contamination, without_contamination
 from churnlab.llm.language_model import score_texts
-from churnlab.llm.license_scan import scan_licenses
+from churnlab.llm.license_scan import TEMPLATES, LicenseIndex, scan_licenses
 from churnlab.llm.near_duplicates import near_duplicates, simhash, without_near_duplicates
 from churnlab.llm.pseudonyms import Permutation, luhn_digit, pseudonymise, replace_values
 from churnlab.llm.quality_model import score_quality
@@ -65,6 +66,20 @@ def test_quality_counts(docs, no_docs):
     assert apply_quality_rules(no_docs, ["doc_id"]).count() == 0
 
 
+def test_every_group_keeps_a_row_where_ids_repeat(spark):
+    a, b, c = "one two three four", "five six seven eight", "nine ten eleven twelve"
+    for rows, want in [
+        ([(5, a), (1, b), (5, b)], [(1, b), (5, a)]),
+        ([(5, a), (5, b)], [(5, a), (5, b)]),
+        ([(5, a), (5, a), (None, a), (None, b), (None, b), (None, c), (7, c)],
+         [(5, a), (7, c), (None, b)]),
+    ]:
+        docs = spark.createDataFrame([(*row, 0) for row in rows], "doc_id int, text string, row int")
+        kept = without_near_duplicates(docs)
+        assert kept.columns == docs.columns
+        assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted(want, key=str)
+
+
 def test_near_duplicates(docs, no_docs):
     rows = near_duplicates(docs).collect()
     assert len(rows) == docs.count()
@@ -212,6 +227,29 @@ def test_licenses(docs, no_docs, spark):
     assert scan_licenses(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("notice,name", [
+    ("Licensed under CC BY-ND 4.0.", "CC-BY-ND-4.0"), ("Licensed under CC BY 3.0.", None),
+    ("Licensed under CC BY-NC-ND 4.0.", None), ("Licensed under CC BY 4.0.", "CC-BY-4.0"),
+    ("This work is licensed under the GNU Affero General Public License, version 3.", "AGPL-3.0"),
+    ("This work is licensed under the GNU Lesser General Public License, version 3.", "LGPL-3.0"),
+    ("This work is licensed under the GNU Lesser General Public License, version 2.1.", None),
+    ("This work is licensed under the GNU General Public License, version 2.", "GPL-2.0"),
+    ("This work is licensed under the GNU General Public License, version 3.", "GPL-3.0"),
+    ("This work is licensed under the GNU General Public License, version 4.", None),
+    *[(text, name) for name, texts in TEMPLATES.items() for text in texts],
+])
+def test_variants_of_licenses_are_told_apart(notice, name):
+    found = LicenseIndex(TEMPLATES).scan(f"Some text before. {notice} And some after.")
+    assert [m.license for m in found] == ([name] if name else [])
+
+
+def test_repeated_parts_of_a_notice_take_little_time():
+    part = " ".join(TEMPLATES["MIT"][1].split()[:12])
+    began = time.process_time()
+    assert LicenseIndex(TEMPLATES).scan(f"{part} " * 6_700) == []
+    assert time.process_time() - began < 3
+
+
 def test_quality_model_ranks_held_out_text(spark, docs, no_docs):
     random = np.random.default_rng(9)
     rows = []

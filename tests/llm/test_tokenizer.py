@@ -38,6 +38,13 @@ def test_ids_and_counts_match_the_library(text):
 library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
+def test_very_long_white_space():
+    known = load_tokenizer(tokenizer_path())
+    for text in ("a" + "\n" * 2_000_000 + "b", " \t" * 600_000):
+        want = library.encode(text, add_special_tokens=False).ids
+        assert memoryview(known.packed_ids(text)).cast("I").tolist() == want
+
+
 def test_count_tokens(spark):
     docs = spark.createDataFrame([(n, t, "x") for n, t in enumerate(TEXTS)],
                                  "doc_id long, text string, n_tokens string")
