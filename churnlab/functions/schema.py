@@ -33,6 +33,11 @@ CATEGORY_LEVELS = {
     "contract_length": CONTRACT_LEVELS,
 }
 
+# The ten attributes of a customer, as models take them.
+RAW_ATTRIBUTES = ["age", "gender", "tenure", "usage_frequency", "support_calls",
+                  "payment_delay", "subscription_type", "contract_length", "total_spend",
+                  "last_interaction"]
+
 # Training feature set: seven numeric attributes, then one 0/1 indicator per category level.
 ONEHOT_FEATURES = [
     "age", "tenure", "usage_frequency", "support_calls", "payment_delay",

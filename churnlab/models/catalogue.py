@@ -54,7 +54,9 @@ SINGLE_MODEL_SETTINGS: dict[str, dict] = {
 
 
 def _assembler() -> VectorAssembler:
-    return VectorAssembler(inputCols=list(ONEHOT_FEATURES), outputCol="features")
+    # NULLs become NaN, since a filter on the score may be moved before incomplete rows are dropped.
+    return VectorAssembler(inputCols=list(ONEHOT_FEATURES), outputCol="features",
+                           handleInvalid="keep")
 
 
 def classifier_stage(family: str, seed: int = 42):
@@ -112,18 +114,6 @@ def tuned_param(family: str, clf, name: str) -> tuple[Param, object]:
     return clf.getParam(attr), convert
 
 
-def candidate_maps(family: str, clf, grid: Sequence[tuple[str, list]] | None = None
-                   ) -> list[tuple[dict, dict]]:
-    """(logged settings, param map) per candidate, in grid order (first wins a tie)."""
-    grid = GRIDS[family] if grid is None else grid
-    candidates: list[tuple[dict, dict]] = [({}, {})]
-    for name, values in grid:
-        param, convert = tuned_param(family, clf, name)
-        candidates = [({**logged, name: v}, {**pm, param: convert(v)})
-                      for logged, pm in candidates for v in values]
-    return candidates
-
-
 def _setting(text: str) -> int | float | None:
     if text == "None":
         return None

@@ -122,8 +122,11 @@ class PopulationScalerModel(Model, _ScalerParams, _Persistable):
                 zip(cols, means, scales)]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
+        # A filter on the score may be moved before the step that drops incomplete rows, so NULLs
+        # must not fail here.
+        known = [F.coalesce(c, F.lit(float("nan"))) for c in self.scaled_columns()]
         return dataset.withColumn(self.getOrDefault(self.outputCol),
-                                  array_to_vector(F.array(*self.scaled_columns())))
+                                  array_to_vector(F.array(*known)))
 
 
 class _WeightParams(Params):
@@ -151,24 +154,6 @@ class BalancedClassWeights(Estimator, _WeightParams, _Persistable):
                                  classWeights=json.dumps(weights))
 
 
-class FixedClassWeights(Estimator, _WeightParams, _Persistable):
-    """Fixed weights per label value (such as 1.13 for churners), given as a mapping."""
-
-    classWeights = _param("classWeights", "JSON object: label -> weight", TypeConverters.toString)
-
-    @keyword_only
-    def __init__(self, labelCol: str = "churn", weightCol: str = "weight",
-                 classWeights: str | None = None):
-        super().__init__()
-        self._setDefault(labelCol="churn", weightCol="weight", classWeights="{}")
-        self._set(**self._input_kwargs)
-
-    def _fit(self, dataset: DataFrame) -> "ClassWeightsModel":
-        return ClassWeightsModel(labelCol=self.getOrDefault(self.labelCol),
-                                 weightCol=self.getOrDefault(self.weightCol),
-                                 classWeights=self.getOrDefault(self.classWeights))
-
-
 class ClassWeightsModel(Model, _WeightParams, _Persistable):
     classWeights = _param("classWeights", "JSON object: label -> weight", TypeConverters.toString)
 

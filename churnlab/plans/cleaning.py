@@ -29,6 +29,21 @@ def churn_rate_by_segment(spark: SparkSession, root: str) -> DataFrame:
                       with_share=True)
 
 
+def retention_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Share of customers still subscribed after each tenure, per contract length.
+
+    Customers who stayed count only as far as their tenure is known (the Kaplan-Meier estimate).
+    The windows run over one row per tenure, not over customers.
+    """
+    tenures = cleaned(spark, root).groupBy("contract_length", "tenure").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("churn") == 1).alias("churned"))
+    length = Window.partitionBy("contract_length")
+    counted = tenures.withColumn("at_risk", F.sum("rows").over(length.orderBy(F.desc("tenure"))))
+    stayed = 1 - F.col("churned") / F.col("at_risk")
+    return counted.select("contract_length", "tenure", "at_risk", "churned",
+                          F.product(stayed).over(length.orderBy("tenure")).alias("still_subscribed"))
+
+
 def normalize_columns(spark: SparkSession, root: str) -> DataFrame:
     """Original and normalised name of every raw column; fails on a name collision."""
     original = read_table(spark, root, CHURN_TRAIN_RAW).columns
@@ -156,3 +171,13 @@ SELECT CAST(column_index AS INTEGER) AS position, column_name AS original_name,
        replace(lower(trim(column_name)), ' ', '_') AS normalized_name
 FROM duckdb_columns() WHERE table_name = 'churn_train_raw'
 """
+
+RETENTION_CURVE_SQL = "WITH c AS (" + CLEANED_TRAIN_SQL + """),
+t AS (SELECT contract_length, tenure, COUNT_IF(churn = 1) AS churned FROM c GROUP BY ALL),
+r AS (SELECT t.*, (SELECT COUNT(*) FROM c WHERE c.contract_length = t.contract_length
+                   AND c.tenure >= t.tenure) AS at_risk FROM t)
+SELECT contract_length, tenure, at_risk, churned,
+       (SELECT PRODUCT(1 - e.churned / e.at_risk) FROM r e
+        WHERE e.contract_length = r.contract_length AND e.tenure <= r.tenure) AS still_subscribed
+FROM r
+"""

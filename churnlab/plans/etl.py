@@ -79,13 +79,15 @@ def account_for_layers(spark: SparkSession, bronze: str, silver: str, gold: str)
         for c, levels in CATEGORY_LEVELS.items()])
     counts = rows.agg(F.count(F.lit(1)).alias("bronze_rows"),
                       F.count_if(incomplete).alias("missing_rows"))
-    for totals in (spark.read.parquet(silver).agg(F.count(F.lit(1)).alias("silver_rows")),
+    attributes = [c for c in rows.columns if c != ID_COLUMN]
+    repeats = rows.where(~incomplete).groupBy(*attributes).agg((F.count(F.lit(1)) - 1).alias("n"))
+    for totals in (repeats.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("repeated_rows")),
+                   spark.read.parquet(silver).agg(F.count(F.lit(1)).alias("silver_rows")),
                    known.agg(F.count(F.lit(1)).alias("gold_rows"),
                              F.count_if(unknown).alias("unknown_level_rows"))):
         counts = attach_totals(counts, totals)
-    repeated = F.col("bronze_rows") - F.col("missing_rows") - F.col("silver_rows")
-    return counts.select("bronze_rows", "missing_rows", repeated.alias("repeated_rows"),
-                         "silver_rows", "gold_rows", "unknown_level_rows")
+    return counts.select("bronze_rows", "missing_rows", "repeated_rows", "silver_rows",
+                         "gold_rows", "unknown_level_rows")
 
 
 def medallion_tables(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

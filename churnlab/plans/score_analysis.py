@@ -5,7 +5,7 @@ As in the other evaluation reports, rows whose actual label is unknown are left
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlab.functions.codes import ratio
@@ -49,6 +49,40 @@ def calibrated_scores(spark: SparkSession, root: str) -> DataFrame:
     return calibrate(scores.drop("churn"), learnt, ["run_id", "fold"], "p_churn", "p_calibrated")
 
 
+#: The statistic of equally good runs exceeds this in one comparison of twenty.
+LUCK_LIMIT = 3.841
+
+
+def paired_model_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Whether one run is better than another on the customers that both scored.
+
+    Customers on whom the same runs are right are counted together first, so pairs of runs are
+    formed for each such pattern and not for each customer.
+    """
+    scores = labelled_scores(spark, root).select(
+        "customer_id", F.struct("run_id", "model_name", (F.col("prediction") == F.col("churn"))
+                                .alias("right")).alias("run"))
+    patterns = scores.groupBy("customer_id").agg(
+        F.array_sort(F.collect_set("run")).alias("runs")).groupBy("runs").agg(
+            F.count(F.lit(1)).alias("customers"))
+    pairs = patterns.select("runs", "customers", F.posexplode("runs").alias("at", "a")).select(
+        "customers", "a", F.explode(F.slice("runs", F.col("at") + 2, F.size("runs"))).alias("b"))
+
+    def only(right: str, wrong: str) -> Column:
+        return F.sum(F.when(F.col(f"{right}.right") & ~F.col(f"{wrong}.right"), F.col("customers"))
+                     .otherwise(0))
+
+    counts = pairs.groupBy(
+        F.col("a.run_id").alias("run_a"), F.col("b.run_id").alias("run_b"),
+        F.col("a.model_name").alias("model_a"), F.col("b.model_name").alias("model_b")).agg(
+            F.sum("customers").alias("customers"), only("a", "b").alias("a_only_right"),
+            only("b", "a").alias("b_only_right"))
+    gap = F.col("a_only_right") - F.col("b_only_right")
+    statistic = ratio(gap * gap, F.col("a_only_right") + F.col("b_only_right"))
+    return counts.withColumns({"accuracy_gap": gap / F.col("customers"), "statistic": statistic,
+                               "differs": statistic > LUCK_LIMIT})
+
+
 def best_f1_threshold(spark: SparkSession, root: str) -> DataFrame:
     """The cut-off of each run with the highest F1, beside the F1 of the logged classes.
 
@@ -152,3 +186,18 @@ SELECT run_id, model_name, attribute, value, COUNT(*) AS customers,
          AS f1_score
 FROM long GROUP BY run_id, model_name, attribute, value
 """
+
+PAIRED_MODEL_COMPARISON_SQL = """
+WITH s AS (SELECT run_id, model_name, customer_id, CAST(prediction = churn AS INTEGER) AS ok
+           FROM holdout_scores WHERE churn IS NOT NULL),
+p AS (SELECT a.run_id AS run_a, b.run_id AS run_b, a.model_name AS model_a,
+             b.model_name AS model_b, COUNT(*) AS customers,
+             COUNT_IF(a.ok > b.ok) AS a_only_right, COUNT_IF(a.ok < b.ok) AS b_only_right
+      FROM s a JOIN s b ON a.customer_id = b.customer_id AND a.run_id < b.run_id
+      GROUP BY ALL),
+d AS (SELECT *, (a_only_right - b_only_right) / customers AS accuracy_gap,
+             CASE WHEN a_only_right + b_only_right = 0 THEN 0.0
+                  ELSE (a_only_right - b_only_right) ** 2 / (a_only_right + b_only_right) END
+               AS statistic FROM p)
+SELECT *, statistic > 3.841 AS differs FROM d
+"""

@@ -9,6 +9,7 @@ from churnlab.plans import cleaning
 from tests.conftest import assert_same_rows, sf_dir
 
 CASES = [
+    (cleaning.retention_curve, cleaning.RETENTION_CURVE_SQL),
     (cleaning.churn_rate_by_contract, cleaning.CHURN_RATE_BY_CONTRACT_SQL),
     (cleaning.churn_rate_by_segment, cleaning.CHURN_RATE_BY_SEGMENT_SQL),
     (cleaning.drop_id, cleaning.RAW_WITHOUT_ID_SQL),

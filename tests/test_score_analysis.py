@@ -10,6 +10,7 @@ from tests.conftest import assert_same_rows, sf_dir
 CASES = [
     (score_analysis.score_calibration, score_analysis.SCORE_CALIBRATION_SQL),
     (score_analysis.best_f1_threshold, score_analysis.BEST_F1_THRESHOLD_SQL),
+    (score_analysis.paired_model_comparison, score_analysis.PAIRED_MODEL_COMPARISON_SQL),
     (score_analysis.holdout_segment_metrics, score_analysis.HOLDOUT_SEGMENT_METRICS_SQL),
 ]
 
