@@ -7,6 +7,9 @@ and packed.  Each stage takes the session, the documents and the folder of table
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +19,7 @@ from churnlab.llm.packing import pack_documents
 from churnlab.llm.pseudonyms import REPORT_KEY, pseudonymise
 from churnlab.llm.quality_rules import apply_quality_rules
 from churnlab.llm.text import written_once
-from churnlab.llm.token_counts import tokenizer_path
+from churnlab.llm.token_counts import count_tokens, tokenizer_path
 from churnlab.sources.tables import read_table
 
 
@@ -59,9 +62,32 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over the documents table; each stage's result is written once."""
+def filtered(spark: SparkSession, folder: str) -> Iterator[tuple[str, DataFrame]]:
+    """The documents table and what each stage before packing leaves of it, written once."""
     docs = read_table(spark, folder, "documents")
+    yield "documents", docs
     for name, stage in STAGES[:-1]:
         docs = written_once(stage(spark, docs, folder), name.replace(" ", "-"))
+        yield name, docs
+
+
+def run(spark: SparkSession, folder: str) -> DataFrame:
+    """All stages over the documents table; each stage's result is written once."""
+    *_, (_, docs) = filtered(spark, folder)
     return STAGES[-1][1](spark, docs, folder)
+
+
+def token_budget(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents and tokens of each source and language after each stage: what each filter costs.
+
+    ``step`` numbers the stages, 0 being the table as it is.
+    """
+    parts = []
+    for step, (name, docs) in enumerate(filtered(spark, folder)):
+        # Counts carry source and language in the place of an id.
+        grouped = docs.select(F.struct("source", "lang").alias("group"), "text")
+        parts.append(count_tokens(grouped, tokenizer_path(), "group").groupBy("group").agg(
+            F.count(F.lit(1)).alias("documents"), F.sum("n_tokens").alias("tokens")).select(
+                F.lit(step).alias("step"), F.lit(name).alias("stage"), "group.*", "documents",
+                "tokens"))
+    return reduce(DataFrame.unionAll, parts)
