@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from churnlab.session import shared_dir
 
+
 def _join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on ``keys`` with NULL matching NULL, keeping one copy of each key column.
 
@@ -45,6 +46,14 @@ def materialized(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def _in_ranges(df: DataFrame, group: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+    """``df`` cut into ranges of (group, order), each row with the number of its range."""
+    shared_dir(df.sparkSession)
+    at = df.repartitionByRange(*group, *order).withColumn("__range", F.spark_partition_id())
+    # Written once: another run of the sampling could cut the ranges elsewhere.
+    return at.checkpoint()
+
+
 def running_sums(df: DataFrame, group: Sequence[str], order: Sequence[str | Column],
                  sums: Sequence[str], totals: bool = False) -> DataFrame:
     """Add ``<s>_before``: the sum of ``s`` over earlier rows of the same group.
@@ -57,10 +66,7 @@ def running_sums(df: DataFrame, group: Sequence[str], order: Sequence[str | Colu
     have any type that sorts; NULLs come first unless ``order`` says otherwise.  Equal rows of a
     range are in any order, so ``order`` must be total wherever that matters.
     """
-    shared_dir(df.sparkSession)
-    at = df.repartitionByRange(*group, *order).withColumn("__range", F.spark_partition_id())
-    # Written once: another run of the sampling could cut the ranges elsewhere.
-    at = at.checkpoint()
+    at = _in_ranges(df, group, order)
     keys = ["__range", *group]
     across = Window.partitionBy(*group).orderBy("__range").rowsBetween(
         Window.unboundedPreceding, -1)
@@ -73,6 +79,23 @@ def running_sums(df: DataFrame, group: Sequence[str], order: Sequence[str | Colu
         for s in sums}).drop("__range", *[f"__carried_{s}" for s in sums])
 
 
+def previous_values(df: DataFrame, group: Sequence[str], order: Sequence[str],
+                    value: str) -> DataFrame:
+    """Add ``<value>_previous``: the value of the row before in the same group, NULL in the first.
+
+    A range's last value is carried to the next range that holds rows of the group.  ``value``
+    may have any type but no NULLs, and ``order`` must be total within a group.
+    """
+    at = _in_ranges(df, group, order)
+    keys = ["__range", *group]
+    carried = at.groupBy(*keys).agg(F.max_by(value, F.struct(*order)).alias("__last")).select(
+        *keys, F.lag("__last").over(Window.partitionBy(*group).orderBy("__range"))
+        .alias("__carried"))
+    within = F.lag(value).over(Window.partitionBy(*keys).orderBy(*order))
+    return _join_on(at, carried, keys, "left").withColumn(
+        f"{value}_previous", F.coalesce(within, "__carried")).drop("__range", "__carried")
+
+
 def value_counts(values: DataFrame, group: str, value: str) -> DataFrame:
     """(group, value, count) over non-NULL, non-NaN values; combined map-side before the shuffle."""
     kept = values.where(F.col(value).isNotNull() & ~F.isnan(F.col(value)))
