@@ -3,7 +3,7 @@
 Windows of consecutive normalised words of the test items form a hash set.  Each document's
 windows are looked up in it, and every hit is verified against the item's own words before it
 counts.  The set is broadcast while it is small; a larger one is joined by a shuffle on the
-window hash.  Everything is a column expression or a join, with no Python in the tasks.
+window hash.  The hits go to the documents in the same two ways.  Everything is a column expression or a join, with no Python in the tasks.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from churnlab.sources.tables import read_table
 WINDOW = 10
 #: Most windows of test items that are broadcast: about 100 bytes each.
 BROADCAST_WINDOWS = 500_000
+#: Most bytes of hits that are broadcast, and what a hit takes beside its window's text.
+BROADCAST_BYTES, HIT_BYTES = 32 << 20, 48
 #: What separates words of the same kind in a text whose capitals are still there.
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 NOT_SEPARATORS = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -75,9 +77,14 @@ def find_contamination(docs: DataFrame, items: DataFrame, keep: Sequence[str],
             h.alias("hash"), i.alias("at"))) for size in sizes]) if sizes else F.array(
             F.struct(F.lit(0).cast("bigint").alias("hash"), F.lit(0).alias("at")))
 
-    hits = (rows.select("key", F.inline(let(normalised_words(F.col("text")), placed)))
-            .join(wanted, "hash").groupBy("key")
-            .agg(F.collect_set(F.struct("at", "size", "window")).alias("hits")))
+    found_windows = written_once(
+        rows.select("key", F.inline(let(normalised_words(F.col("text")), placed))).join(
+            wanted, "hash").select("key", "at", "size", "window").distinct(), "hits")
+    hits = found_windows.groupBy("key").agg(
+        F.collect_list(F.struct("at", "size", "window")).alias("hits"))
+    size = found_windows.agg(F.sum(F.octet_length("window") + HIT_BYTES)).first()[0] or 0
+    if size <= BROADCAST_BYTES:
+        hits = F.broadcast(hits)  # the texts then stay where they are
 
     def verified(found: Column) -> Column:
         return F.filter(F.coalesce(F.col("hits"), F.array().cast(hits.schema["hits"].dataType)),

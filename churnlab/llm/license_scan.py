@@ -21,9 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlab.llm.text import type_of
-from churnlab.llm.tokenizer import Remembered
 from churnlab.sources.tables import read_table
 
+#: Words whose hashes a Python worker remembers; as many older ones are kept for a while.
+REMEMBERED = 500_000
 #: License notices by SPDX identifier.
 TEMPLATES = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
@@ -134,6 +135,25 @@ def telling(words: Sequence[str]) -> list[str]:
     return [word for word in words if word in TELLING or word.isdigit()]
 
 
+class Remembered(dict):
+    """A dictionary that computes what it lacks and forgets what it has not met for long."""
+
+    def __init__(self, compute: Callable[[str], object]):
+        super().__init__()
+        self.compute = compute
+        self.older: dict = {}
+
+    def __missing__(self, key: str):
+        if len(self) >= REMEMBERED:
+            self.older = dict(self)
+            self.clear()
+        value = self.older.get(key)
+        if value is None:
+            value = self.compute(key)
+        self[key] = value
+        return value
+
+
 class LicenseIndex:
     """Templates, and the inverted index from their fingerprints to their positions."""
 

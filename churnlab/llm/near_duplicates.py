@@ -36,6 +36,8 @@ HASH_SEED = 42
 SLICE = 1 << 16
 #: Bits of the six blocks of a fingerprint.
 BLOCKS = [11, 11, 11, 11, 10, 10]
+#: Members from which a bucket is split before they are compared, and those of a small part.
+SPLIT_FROM, SMALL_PART = 1000, 8
 PIVOTS = [random.Random(n).getrandbits(64) for n in range(8)]
 #: Rows that share a fingerprint are spread over so many tasks when they get their component.
 SPREAD = 16
@@ -97,6 +99,37 @@ def _bucket_keys(fingerprint: Column) -> Column:
                      for n, (a, b, c) in enumerate(combinations(masks, 3))])
 
 
+def _split_links(prints: np.ndarray, tables: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
+    """The links of a bucket; a large one is first split by the bits in which its members differ.
+
+    These bits are dealt to as many blocks as whole fingerprints have, so members that are near
+    each other again agree on some three of them.
+    """
+    if len(prints) <= SPLIT_FROM:
+        yield from _bucket_links(prints, tables, most)
+        return
+    varying = int(np.bitwise_or.reduce(prints ^ prints[0]))
+    bits = [1 << n for n in range(64) if varying >> n & 1]
+    for chosen in combinations([sum(bits[n::len(BLOCKS)]) for n in range(len(BLOCKS))], 3):
+        keys = prints & np.uint64(sum(chosen))
+        order = np.argsort(keys, kind="stable")
+        parts = np.cumsum(np.diff(keys[order], prepend=keys[order[:1]]) != 0)
+        sizes = np.bincount(parts)
+        small = sizes[parts] <= SMALL_PART
+        for step in range(1, SMALL_PART):  # pairs of small parts, all parts at once
+            pairs = small[step:] & (parts[step:] == parts[:-step])
+            left, right = order[:-step][pairs], order[step:][pairs]
+            near = np.abs(tables[left] - tables[right]).max(axis=1, initial=0) <= most
+            left, right = left[near], right[near]
+            near = np.bitwise_count(prints[left] ^ prints[right]) <= most
+            yield from zip(left[near], right[near])
+        ends = np.cumsum(sizes)
+        for at in np.flatnonzero(sizes > SMALL_PART):
+            part = order[ends[at] - sizes[at]:ends[at]]
+            for a, b in _bucket_links(prints[part], tables[part], most):
+                yield part[a], part[b]
+
+
 def _bucket_links(prints: np.ndarray, tables: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
     """Links that connect the members of one bucket as their pairs within ``most`` bits do."""
     rest = np.arange(len(prints))
@@ -125,7 +158,7 @@ def _links_in_buckets(most: int):
                 prints = columns[1][at:at + size].view("<u8")
                 tables = np.ascontiguousarray(columns[2][at:at + size]).view(np.int8)
                 links += [(columns[1][at + a], columns[1][at + b])
-                          for a, b in _bucket_links(prints, tables.reshape(-1, 8), most)]
+                          for a, b in _split_links(prints, tables.reshape(-1, 8), most)]
             ends = np.array(links, "<i8").reshape(-1, 2)
             return pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])],
                                               ["a", "b"])

@@ -1,6 +1,6 @@
 """Format-preserving pseudonyms for personal data in texts.
 
-Card numbers (Luhn-valid), phone numbers, social security numbers, IPv4 addresses, calendar
+Card and bank account numbers with valid check digits, phone numbers, social security numbers, IPv4 addresses, calendar
 dates, mailbox names of e-mail addresses and hexadecimal access tokens are replaced within
 their own format: a date becomes another date, a valid card number another valid one.  A keyed
 Feistel network permutes the values of each format, so the same value gets the same pseudonym in
@@ -23,22 +23,29 @@ from churnlab.sources.tables import read_table
 
 ROUNDS = 8
 FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
-#: The key of the report below.  A job on real data passes a key of its own.
+#: The key of reports where the session has none.  It is public, so it protects nobody.
 REPORT_KEY = b"corpus pseudonyms"
+#: The session setting that holds the secret key; Spark hides settings with this word in its logs.
+KEY_SETTING = "spark.churnlab.pseudonyms.secret"
 
 FOUND = re.compile(r"""
   (?P<email>(?<![\w.+%-])[\w.+%-]+(?=@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+))
+| (?<!\w)(?P<iban>[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}
+    |[ ][A-Z0-9]{4}(?:[ ](?=[A-Z]*\d)[A-Z0-9]{4}){1,6}(?:[ ](?=[A-Z]*\d)[A-Z0-9]{1,3})?))(?!\w)
 | (?P<token>(?<=["'=:\s])[0-9a-fA-F]{32,64}(?![0-9A-Za-z]))
 | (?<![\w.])(?P<ip>\d{1,3}(?:\.\d{1,3}){3})(?!\.?\d)
 | (?<![\w.-])(?P<iso>\d{4}-\d\d-\d\d)(?![\w-])
 | (?<![\w./])(?P<european>\d\d\.\d\d\.\d{4})(?!\w)
 | (?<![\w./])(?P<american>\d\d/\d\d/\d{4})(?![\w/])
 | (?<![\w-])(?P<ssn>\d{3}-\d\d-\d{4})(?![\w-])
-| (?<![\w.-])(?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)|\d{3})[ .-]\d{3}[ .-]\d{4})(?![\w-])
-| (?<![\w.-])(?P<card>\d{13,19}|\d{4}(?P<apart>[ -])\d{4}(?P=apart)\d{4}(?P=apart)\d{4})(?![\w-])
+| (?<![\w.-])(?P<phone>\+\d(?:[ .()-]{0,2}\d){7,14}|(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4})(?![\w-])
+| (?<![\w.-])(?P<card>\d{13,19}|\d{4}(?P<apart>[ -])(?:
+    \d{4}(?P=apart)\d{4}(?P=apart)\d{4}(?:(?P=apart)\d{3})?|\d{6}(?P=apart)\d{4,5}))(?![\w-])
 """, re.VERBOSE)
 #: Every value holds a digit or stands before this sign.
 POSSIBLE = re.compile(r"[\d@]|[0-9a-fA-F]{32}")
+#: Country codes of phone numbers: those of one and two digits; all others have three.
+COUNTRY_CODE = re.compile(r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")
 DATES = {"iso": "%Y-%m-%d", "european": "%d.%m.%Y", "american": "%m/%d/%Y"}
 
 
@@ -82,6 +89,11 @@ def luhn_digit(digits: str) -> str:
     return str(-total % 10)
 
 
+def iban_digits(country: str, account: str) -> str:
+    """The two check digits of an account number in its country."""
+    return f"{98 - int(''.join(str(int(c, 36)) for c in account + country + '00')) % 97:02}"
+
+
 def _refilled(value: str, change: Callable[[int, int], int]) -> str:
     """Change the digits and ASCII letters of ``value`` as one number; the rest stays."""
     radix = [10 if "0" <= c <= "9" else 26 if c.isascii() and c.isalpha() else 1 for c in value]
@@ -125,10 +137,19 @@ def _changed(kind: str, value: str, change: Callable[[int, int, str], int]) -> s
         if checked and luhn_digit(digits[:-1]) != digits[-1]:
             return None
         # A phone number keeps its country code, so it is the same with and without one.
-        body = digits[:-1] if checked else digits[-10:]
+        body = digits[:-1] if checked else digits[
+            COUNTRY_CODE.match(digits).end():] if value[0] == "+" else digits
         new = f"{change(int(body), 10 ** len(body), kind):0{len(body)}}"
         new = iter(new + luhn_digit(new) if checked else digits[:-len(body)] + new)
         return re.sub(r"\d", lambda _: next(new), value)
+    if kind == "iban":
+        whole = value.replace(" ", "")
+        country, account = whole[:2], whole[4:]
+        if whole[2:4] != iban_digits(country, account):
+            return None
+        account = _refilled(account, lambda number, size: change(number, size, kind + country))
+        new = iter(country + iban_digits(country, account) + account)
+        return re.sub(r"\w", lambda _: next(new), value)
     return _refilled(value, lambda number, size: change(number, size, kind))
 
 
@@ -176,9 +197,14 @@ def pseudonymise(docs: DataFrame, key: bytes, text_col: str = "text",
         for c in docs.columns]).alias("document"), "kinds")
 
 
+def session_key(spark: SparkSession) -> bytes:
+    """The key in the session's settings; a job on real data needs one there."""
+    return spark.conf.get(KEY_SETTING, REPORT_KEY.decode()).encode()
+
+
 def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text with pseudonyms, and how many values of which kinds it had."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return pseudonymise(docs, REPORT_KEY).select(
+    return pseudonymise(docs, session_key(spark)).select(
         "document.doc_id", "document.text", F.size("kinds").cast("bigint").alias("n_replaced"),
         F.array_sort(F.array_distinct("kinds")).alias("kinds"))

@@ -1,9 +1,9 @@
 """Pre-tokens and token ids of texts by a byte-level BPE file.
 
 A byte-level BPE tokenizer first splits a text into pre-tokens and then merges bytes within
-each of them.  Token counts need only the pre-tokens, whose sizes are remembered.  Ids of whole
-texts come from ``tiktoken``, which runs the same merges several times faster than the library
-that the file belongs to.  Both agree with that library on every text.
+each of them.  Token counts need only the pre-tokens and the size of each.  Ids of whole texts come
+from ``tiktoken``, which runs the same merges several times faster than the library that the
+file belongs to.  Both agree with that library on every text.
 """
 
 from __future__ import annotations
@@ -14,10 +14,7 @@ import re
 import sys
 import unicodedata
 from array import array
-from collections.abc import Callable
 
-#: Pre-tokens remembered per Python worker; as many older ones are kept for a while.
-REMEMBERED = 500_000
 #: Texts up to this code point are split by ``re``, others by the library's own splitter.
 LATIN_END = 0x24F
 #: The faster library fails on runs of a million white-space characters; these are left to the other.
@@ -41,25 +38,6 @@ def _byte_letters() -> dict[int, int]:
     return {byte: 256 + n for n, byte in enumerate(b for b in range(256) if b not in printable)}
 
 
-class Remembered(dict):
-    """A dictionary that computes what it lacks and forgets what it has not met for long."""
-
-    def __init__(self, compute: Callable[[str], object]):
-        super().__init__()
-        self.compute = compute
-        self.older: dict = {}
-
-    def __missing__(self, key: str):
-        if len(self) >= REMEMBERED:
-            self.older = dict(self)
-            self.clear()
-        value = self.older.get(key)
-        if value is None:
-            value = self.compute(key)
-        self[key] = value
-        return value
-
-
 class ByteLevelTokenizer:
     """Splits texts into pre-tokens and gives the ids of each, as ``tokenizers`` would."""
 
@@ -83,7 +61,6 @@ class ByteLevelTokenizer:
             f"{CONTRACTIONS}| ?[{letter}]+| ?[{number}]+| ?[^{WHITE_SPACE}{letter}{number}]+"
             f"|[{WHITE_SPACE}]+(?![^{WHITE_SPACE}])|[{WHITE_SPACE}]+").findall
         self.beyond_latin = re.compile(f"[^\\x00-{chr(LATIN_END)}]").search
-        self.counts = Remembered(self._count)
         self.vocabulary = settings["model"]["vocab"]
         self.merges = settings["model"]["merges"]
 
@@ -116,7 +93,8 @@ class ByteLevelTokenizer:
         found = self.library.pre_tokenizer.pre_tokenize_str(text)
         return [text[start:stop] for _, (start, stop) in found]
 
-    def _count(self, piece: str) -> int:
+    def count(self, piece: str) -> int:
+        """The number of tokens of one pre-token."""
         if piece in self.special:
             return 1
         mapped = piece.encode().decode("latin-1").translate(self.byte_letters)

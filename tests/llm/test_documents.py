@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 from churnlab.llm.decontamination import find_contamination, without_contamination
 from churnlab.llm.language_model import score_texts
 from churnlab.llm.license_scan import TEMPLATES, LicenseIndex, scan_licenses
-from churnlab.llm.near_duplicates import near_duplicates, simhash, without_near_duplicates
+from churnlab.llm.near_duplicates import (
+    PIVOTS, SPLIT_FROM, _bucket_links, _split_links, near_duplicates, simhash,
+    without_near_duplicates,
+)
 from churnlab.llm.pseudonyms import Permutation, luhn_digit, pseudonymise, replace_values
 from churnlab.llm.quality_model import score_quality
 from churnlab.llm.quality_rules import apply_quality_rules
@@ -110,6 +113,28 @@ def test_fingerprint_is_the_majority_of_shingle_hashes(spark):
     assert simhash(" \n") == 0
 
 
+def test_large_buckets_are_split_without_losing_links():
+    random = np.random.default_rng(1)
+    shared, free = np.uint64(0xABC << 40), random.integers(0, 1 << 31, 1500, dtype=np.uint64)
+    free[700:1400] = free[:700] ^ (np.uint64(1) << random.integers(0, 31, 700, dtype=np.uint64))
+    free[600:630] = free[1] ^ np.arange(30, dtype=np.uint64)  # a part with many near members
+
+    def components(prints, find):
+        tables = np.stack([np.bitwise_count(prints ^ np.uint64(p)) for p in PIVOTS], 1)
+        root = np.arange(len(prints))
+        for a, b in find(prints, tables.astype(np.int8), 3):
+            root[root == max(root[a], root[b])] = min(root[a], root[b])
+        return root.tolist()
+
+    prints = np.unique(free | shared)
+    assert len(prints) > SPLIT_FROM
+    assert components(prints, _split_links) == components(prints, _bucket_links)
+    many = np.unique(random.integers(0, 1 << 31, 40_000, dtype=np.uint64) | shared)
+    start = time.monotonic()
+    components(many, _split_links)
+    assert time.monotonic() - start < 10
+
+
 def test_contamination(spark, docs, no_docs):
     items = spark.createDataFrame([
         (7, "told them a story"), (11, "in the village of the valley came home with a basket of"),
@@ -161,6 +186,24 @@ def test_pseudonyms_round_trip(spark, docs):
     assert sorted(map(str, back.collect())) == sorted(map(str, table.collect()))
 
 
+@pytest.mark.parametrize("written,same", [
+    ("GB82 WEST 1234 5698 7654 32", "GB82WEST12345698765432"),
+    ("DE89 3704 0044 0532 0130 00", "DE89370400440532013000"),
+    ("+49 30 12345678", "+493012345678"), ("(202)555-0143", "+1 202-555-0143"),
+    ("3782 822463 10005", "378282246310005"), ("+44 (0)20 7946 0958", "+44 020 79460958")])
+def test_formats_of_one_value_keep_one_pseudonym(written, same):
+    # All numbers are made up or published as examples.
+    text = f"Use {written}, or {same}. Not GB83 WEST 1234 5698 7654 32 or 3782 822463 10006."
+    hidden, kinds = replace_values(text, Permutation(b"key").hide)
+    assert len(kinds) == 2 and written not in hidden and same not in hidden
+    first, second = (re.sub(r"\W", "", part) for part in
+                     hidden.removeprefix("Use ").split(". Not")[0].split(", or "))
+    assert first.removeprefix("1") == second.removeprefix("1")
+    assert hidden.endswith("Not GB83 WEST 1234 5698 7654 32 or 3782 822463 10006.")
+    assert re.sub(r"\w", "0", hidden) == re.sub(r"\w", "0", text)
+    assert replace_values(hidden, Permutation(b"key").restore)[0] == text
+
+
 @pytest.mark.parametrize("size", [2, 3, 10, 257])
 def test_permutations_move_every_value(size):
     turned = [Permutation(b"key").hide(n, size, "test") for n in range(size)]

@@ -31,7 +31,7 @@ def test_ids_and_counts_match_the_library(text):
     known = load_tokenizer(tokenizer_path())
     want = library.encode(text, add_special_tokens=False).ids
     assert memoryview(known.packed_ids(text)).cast("I").tolist() == want
-    assert sum(known.counts[piece] for piece in known.pieces(text)) == len(want)
+    assert sum(known.count(piece) for piece in known.pieces(text)) == len(want)
     assert "".join(known.pieces(text)) == text
 
 
@@ -45,10 +45,14 @@ def test_very_long_white_space():
         assert memoryview(known.packed_ids(text)).cast("I").tolist() == want
 
 
-def test_count_tokens(spark):
+@pytest.mark.parametrize("frequent", [0, 3, 1000])
+def test_count_tokens(spark, frequent):
     docs = spark.createDataFrame([(n, t, "x") for n, t in enumerate(TEXTS)],
                                  "doc_id long, text string, n_tokens string")
-    rows = {r.doc_id: r for r in count_tokens(docs, tokenizer_path()).collect()}
+    found = count_tokens(docs.unionAll(docs), tokenizer_path(), frequent=frequent).collect()
+    assert len(found) == 2 * len(TEXTS)
+    rows = {r.doc_id: r for r in found}
+    assert len(set(found)) == len(rows)
     for n, text in enumerate(TEXTS):
         assert rows[n].n_tokens == len(library_ids(text or ""))
         assert rows[n].n_bytes == len((text or "").encode())
