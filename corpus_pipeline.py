@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from churnlab.llm.decontamination import without_contamination
 from churnlab.llm.near_duplicates import without_near_duplicates
 from churnlab.llm.packing import pack_documents
-from churnlab.llm.pseudonyms import REPORT_KEY, pseudonymise
+from churnlab.llm.pseudonyms import pseudonymise, session_key
 from churnlab.llm.quality_rules import apply_quality_rules
 from churnlab.llm.text import written_once
 from churnlab.llm.token_counts import count_tokens, tokenizer_path
@@ -45,7 +45,7 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with pseudonyms for personal data."""
-    return _recounted(pseudonymise(docs, REPORT_KEY).select("document.*"))
+    return _recounted(pseudonymise(docs, session_key(spark)).select("document.*"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
