@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from churnlab.functions.schema import ONEHOT_FEATURES
 from churnlab.models.boosting import (
-    GradientBoostClassifier, NewtonBoostClassifier, StumpBoostClassifier,
+    GradientBoostClassifier, NewtonBoostClassifier, StumpBoostClassifier, ordered_sum,
 )
 from churnlab.models.store import check_signature
 from churnlab.operators.evaluate import roc_auc
@@ -194,3 +195,12 @@ def test_rates_fitted_together_match_single_fits(spark):
     for rate, model in zip((0.05, 0.3), booster.fit_rates(df, [0.05, 0.3])):
         alone = booster.copy({booster.learningRate: rate}).fit(df)
         assert model.tree_list() == alone.tree_list()
+
+
+def test_driver_gets_one_sum_of_many_partitions(spark, monkeypatch):
+    collected, collect = [], RDD.collect
+    monkeypatch.setattr(RDD, "collect", lambda rdd: collected.append(collect(rdd)) or collected[-1])
+    parts = spark.sparkContext.parallelize(range(20), 20).map(lambda n: np.full((2, 100), float(n)))
+    total = ordered_sum(parts)
+    assert total.shape == (2, 100) and (total == 190).all()
+    assert sum(piece.size for _, piece in collected[0]) == total.size
