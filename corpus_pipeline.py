@@ -82,12 +82,13 @@ def token_budget(spark: SparkSession, folder: str) -> DataFrame:
 
     ``step`` numbers the stages, 0 being the table as it is.
     """
-    parts = []
-    for step, (name, docs) in enumerate(filtered(spark, folder)):
-        # Counts carry source and language in the place of an id.
-        grouped = docs.select(F.struct("source", "lang").alias("group"), "text")
-        parts.append(count_tokens(grouped, tokenizer_path(), "group").groupBy("group").agg(
-            F.count(F.lit(1)).alias("documents"), F.sum("n_tokens").alias("tokens")).select(
-                F.lit(step).alias("step"), F.lit(name).alias("stage"), "group.*", "documents",
-                "tokens"))
-    return reduce(DataFrame.unionAll, parts)
+    steps = list(filtered(spark, folder))
+    # Counts carry step, source and language in the place of an id, so all stages are counted at
+    # once and the sizes of frequent words are sent out a single time.
+    grouped = reduce(DataFrame.unionAll, [
+        docs.select(F.struct(F.lit(step).alias("step"), F.lit(name).alias("stage"), "source",
+                             "lang").alias("group"), "text")
+        for step, (name, docs) in enumerate(steps)])
+    return count_tokens(grouped, tokenizer_path(), "group").groupBy("group").agg(
+        F.count(F.lit(1)).alias("documents"), F.sum("n_tokens").alias("tokens")).select(
+            "group.*", "documents", "tokens")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 import corpus_pipeline
+from churnlab.llm.token_counts import count_tokens
 from churnlab.session import scratch_path
 from tests.conftest import sf_dir
 
@@ -31,7 +32,7 @@ PROSE = ("It was the end of the {0} and the children in the village of the {1} c
 PASSAGE = "which of these nine towns lies furthest from the sea and highest above it"
 
 
-def test_each_stage_does_its_work(spark):
+def test_each_stage_does_its_work(spark, monkeypatch):
     # Made-up documents: good prose, a near copy, junk, a benchmark passage and an address.
     topics = [("day", "valley", "apples", "river"), ("night", "hills", "letters", "lake"),
               ("week", "meadow", "candles", "bridge"), ("feast", "harbour", "ribbons", "mill")]
@@ -57,7 +58,11 @@ def test_each_stage_does_its_work(spark):
     private = found["personal data"]
     assert "jane.roe@example.com" not in private[6] and private[6].startswith(feast)
     assert {n: t for n, t in private.items() if n != 6} == {n: t for n, t in clean.items() if n != 6}
+    counted = []
+    monkeypatch.setattr(corpus_pipeline, "count_tokens",
+                        lambda *given: counted.append(given) or count_tokens(*given))
     budget = {r.step: (r.documents, r.tokens) for r in corpus_pipeline.token_budget(
         spark, folder).collect()}
     assert [budget[step][0] for step in range(5)] == [6, 5, 4, 4, 4]
     assert budget[3][1] < budget[2][1] < budget[1][1] < budget[0][1]
+    assert len(counted) == 1  # so the sizes of frequent words are held and sent once
