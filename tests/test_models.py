@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from churnlab.functions.schema import ONEHOT_FEATURES
 from churnlab.models.boosting import (
-    GradientBoostClassifier, NewtonBoostClassifier, StumpBoostClassifier, ordered_sum,
+    GradientBoostClassifier, NewtonBoostClassifier, StumpBoostClassifier, few_values, ordered_sum,
+    quantile_edges,
 )
 from churnlab.models.store import check_signature
 from churnlab.operators.evaluate import roc_auc
@@ -204,3 +205,11 @@ def test_driver_gets_one_sum_of_many_partitions(spark, monkeypatch):
     total = ordered_sum(parts)
     assert total.shape == (2, 100) and (total == 190).all()
     assert sum(piece.size for _, piece in collected[0]) == total.size
+
+
+def test_few_values_are_all_listed(spark):
+    rows = spark.range(0, 1000, 1, 4).selectExpr("IF(id % 3 = 0, NULL, id % 8) AS few", "id AS many",
+                                                 "CAST(NULL AS INT) AS none")
+    found = few_values(rows, ["few", "many", "none"], 8)
+    assert {n: sorted(values) for n, values in found.items()} == {0: [float(n) for n in range(8)]}
+    assert quantile_edges(rows, ["few", "none"], 16) == [[float(n) for n in range(1, 8)], []]
