@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from churnlab.functions.schema import ONEHOT_FEATURES
 from churnlab.models.boosting import (
-    GradientBoostClassifier, NewtonBoostClassifier, StumpBoostClassifier, few_values, ordered_sum,
-    quantile_edges,
+    Bins, GradientBoostClassifier, NewtonBoostClassifier, StumpBoostClassifier, few_values,
+    ordered_sum, quantile_edges, training_blocks,
 )
 from churnlab.models.store import check_signature
 from churnlab.operators.evaluate import roc_auc
@@ -213,3 +213,12 @@ def test_few_values_are_all_listed(spark):
     found = few_values(rows, ["few", "many", "none"], 8)
     assert {n: sorted(values) for n, values in found.items()} == {0: [float(n) for n in range(8)]}
     assert quantile_edges(rows, ["few", "none"], 16) == [[float(n) for n in range(1, 8)], []]
+
+
+def test_training_rows_hold_a_byte_for_each_bin(spark):
+    rows = spark.range(300).selectExpr("CAST(id AS DOUBLE) AS a", "id % 2 AS b", "id % 2 AS churn")
+    bins = [Bins([[float(n) for n in range(1, 256)], [1.0]])]
+    blocks = training_blocks(rows, ["a", "b"], "churn", F.lit(0), bins).collect()
+    assert sum(binned.nbytes for binned, *_ in blocks) == 300 * 2
+    assert sorted(np.concatenate([binned[0, 0] for binned, *_ in blocks])) == [
+        min(n, 255) for n in range(300)]
