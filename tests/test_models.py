@@ -222,3 +222,15 @@ def test_training_rows_hold_a_byte_for_each_bin(spark):
     assert sum(binned.nbytes for binned, *_ in blocks) == 300 * 2
     assert sorted(np.concatenate([binned[0, 0] for binned, *_ in blocks])) == [
         min(n, 255) for n in range(300)]
+
+
+def test_logistic_search_fits_on_evenly_laid_out_rows(spark, data_root, monkeypatch):
+    laid_out = []
+
+    def scores(pipeline, maps, rows):
+        laid_out.append(rows.rdd.getNumPartitions())
+        return []
+
+    monkeypatch.setattr(models, "cross_validate", scores)
+    models.logistic_grid_search(spark, sf_dir(data_root, "sf0.001"))
+    assert laid_out == [models.MIN_FIT_PARTITIONS]
