@@ -4,11 +4,11 @@ A byte is predicted as eight binary decisions.  For each decision, Krichevsky-Tr
 given no, one and up to five preceding bytes are mixed with the weights that context-tree
 weighting derives from the training counts.
 
-One pass over the training texts counts words and all byte contexts; these tables grow with the
-corpus.  The tree that is sent to every task is pruned to the contexts that make up a fixed share
-of the corpus, so its size is bounded, and a pruned context is predicted by the longest one kept.
-A second pass scores every text.  Counts of frequent words travel with the tree; the many rare
-words are joined with their counts by a shuffle.
+One pass over the texts counts words and all byte contexts; these tables grow with the corpus.
+Contexts that share their last two bytes are weighed together on one task, and the few that are
+shorter on the Spark driver, so every context counts and the whole tree is never in one place.
+A second pass scores every text.  Frequent words and bytes travel to the tasks with their
+probabilities; the many rare ones are joined with theirs by a shuffle.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,16 +31,17 @@ from churnlab.sources.tables import read_table
 EDGE = b"\xff"
 #: Longest context in bytes.  With the next byte it fits a 64-bit integer.
 DEPTH = 5
-#: A context is kept if it comes before at least one in so many bytes of the training texts.
-KEPT_SHARE = 100_000
+#: Contexts longer than this are weighed by the tasks, in so many groups by their last bytes.
+SHORT, GROUPS = 1, 256
 #: Byte events counted at a time, and distinct words held before they are handed on.
 SLICE = 1 << 22
 HELD_WORDS = 500_000
-#: Contexts whose probabilities are computed at a time.
-BLOCK = 1024
 #: At most so many frequent words travel with the model: their counts are at least the number
 #: of all tokens divided by this.
 FREQUENT_WORDS = 500_000
+#: The same for bytes with their contexts, which travel in a hash table of 2 ** SLOT_BITS places.
+FREQUENT_EVENTS = 8_000_000
+SLOT_BITS = 22
 HASH_SEED = 42
 FOLDS, HELD_OUT_FOLD = 7, 2
 
@@ -64,9 +64,12 @@ def byte_events(part: np.ndarray) -> np.ndarray:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(word, event, n): counts of words, of ends of texts (no word, no event) and of events."""
+    """(word, event, n): counts of words, of ends of texts (no word, no event) and of events.
+
+    Only training texts count.  The events of the others are there too, if need be with n = 0.
+    """
     words: Counter[bytes] = Counter()
-    ends, waiting, size = 0, [], 0
+    ends, waiting, size = 0, {True: [], False: []}, 0
 
     def rows(found: list[bytes] | None, events: np.ndarray | None, n) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([
@@ -74,162 +77,163 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pa.nulls(len(n), pa.int64()) if events is None else pa.array(events),
             pa.array(n, pa.int64())], ["word", "event", "n"])
 
+    def counted() -> Iterator[pa.RecordBatch]:
+        for training, parts in waiting.items():
+            if parts:
+                events, n = np.unique(np.concatenate(parts), return_counts=True)
+                yield rows(None, events, n * training)
+                parts.clear()
+
     for batch in batches:
-        for value in batch.column(0):
+        for value, training in zip(batch.column(0), batch.column(1).to_pylist()):
             text = (value.as_py() or "").encode().lower()
-            words.update(text.split())
-            ends += 1
+            if training:
+                words.update(text.split())
+                ends += 1
             for part in slices(text):
-                waiting.append(byte_events(part))
-                size += len(waiting[-1])
+                waiting[bool(training)].append(byte_events(part))
+                size += len(part) - DEPTH
                 if size >= SLICE:
-                    yield rows(None, *np.unique(np.concatenate(waiting), return_counts=True))
-                    waiting, size = [], 0
+                    yield from counted()
+                    size = 0
         if len(words) > HELD_WORDS:
             yield rows(list(words), None, list(words.values()))
             words.clear()
-    if waiting:
-        yield rows(None, *np.unique(np.concatenate(waiting), return_counts=True))
+    yield from counted()
     yield rows(list(words), None, list(words.values()))
     yield rows(None, None, [ends])
 
 
-def frequent_contexts(events: DataFrame) -> DataFrame:
-    """(context, byte, n): what follows each context of up to ``DEPTH`` bytes that is kept.
-
-    ``context`` has its length above its bytes.  A context is at least as frequent as any longer
-    one that ends with it, so what is kept is a tree.
-    """
-    total = events.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    lengths = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(DEPTH).cast("bigint")))
-    each = events.select("event", "n", lengths.alias("length")).select(F.expr(
-        f"shiftleft(length, {8 * DEPTH + 8}) "
-        "| (event & (shiftleft(1L, CAST(8 * length + 8 AS INT)) - 1))").alias("node"), "n")
-    following = F.struct(F.col("node").bitwiseAND(255).alias("byte"), "n")
-    return (each.groupBy("node").agg(F.sum("n").alias("n"))
-            .groupBy(F.shiftright("node", 8).alias("context"))
-            .agg(F.sum("n").alias("seen"), F.collect_list(following).alias("following"))
-            .where(F.col("seen") >= max(2, total / KEPT_SHARE))
-            .select("context", F.inline("following")))
-
-
 _log_gamma = np.frompyfunc(math.lgamma, 1, 1)
+#: Log-gamma of n + 0.5 and of n + 1 for small counts n, which most contexts have.
+SMALL_LOG_GAMMA = {above: _log_gamma(np.arange(4096) + above).astype(float) for above in (0.5, 1)}
 
 
 def _log_kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Log of the Krichevsky-Trofimov probability of a sequence with these counts."""
-    found, seen = np.zeros(zeros.shape), zeros + ones > 0
-    a, b = zeros[seen], ones[seen]
-    found[seen] = (_log_gamma(a + 0.5) + _log_gamma(b + 0.5) - math.log(math.pi)
-                   - _log_gamma(a + b + 1)).astype(float)
-    return found
+    def log_gamma(n: np.ndarray, above: float) -> np.ndarray:
+        small = SMALL_LOG_GAMMA[above]
+        found, large = small[np.minimum(n, len(small) - 1).astype(np.int64)], n >= len(small)
+        found[large] = _log_gamma(n[large] + above).astype(float)
+        return found
 
+    return (log_gamma(zeros, 0.5) + log_gamma(ones, 0.5) - math.log(math.pi)
+            - log_gamma(zeros + ones, 1))
 
-def _next_one(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
-    return (ones + 0.5) / (zeros + ones + 1)
 
+def weigh_contexts(events: np.ndarray, n: np.ndarray, lengths: range,
+                   longer: tuple[np.ndarray, np.ndarray] | None = None
+                   ) -> tuple[np.ndarray, np.ndarray, tuple[np.ndarray, np.ndarray]]:
+    """Context-tree weighting over contexts of these lengths, the longest first.
 
-def _decisions(bytes_seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Counts of zeros and ones at the 255 decisions of each row of 256 byte counts.
+    A node is one of the 255 decisions after a context; its number is the context above the
+    bits decided so far, which follow a one.  ``longer`` holds nodes and the log weighted
+    probabilities of the longer contexts below them; without it the first length is the longest.
 
-    Decision i leads to decisions 2i and 2i+1; the first is number 1.
+    Returns ``fixed`` and ``left`` with a column for each of the eight decisions of an event: its
+    probability is fixed + left * p, where p is that by the longer contexts.  The third value is
+    ``longer`` for the next shorter length.
     """
-    tree = np.zeros((len(bytes_seen), 512))
-    tree[:, 256:] = bytes_seen
-    for node in range(255, 0, -1):
-        tree[:, node] = tree[:, 2 * node] + tree[:, 2 * node + 1]
-    return tree[:, 2:512:2], tree[:, 3:512:2]
-
-
-def _byte_logs(one_next: np.ndarray) -> np.ndarray:
-    """Log10 probabilities of the 256 bytes from those of a one at each decision."""
-    found = np.zeros((len(one_next), 1))
-    for bit in range(8):
-        p = one_next[:, (1 << bit) - 1:(2 << bit) - 1]
-        found = np.stack([found + np.log10(1 - p), found + np.log10(p)], axis=2).reshape(
-            len(one_next), 2 << bit)
-    return found
-
-
-class ContextTree:
-    """Log10 probabilities of every byte after every kept context.
-
-    The rows of ``table`` are contexts.  A context with longer ones below it stands for the bytes
-    that none of these precedes.
+    bits = np.arange(8)
+    fixed, left = np.zeros((len(events), 8)), np.ones((len(events), 8))
+    for length in lengths:
+        known, row = np.unique(events & (1 << 8 * length + 8) - 1, return_inverse=True)
+        byte = known[:, None] & 255
+        nodes, node = np.unique(known[:, None] >> 8 << 8 | 1 << bits | byte >> 8 - bits,
+                                return_inverse=True)
+        node, is_one = node.ravel(), (byte >> 7 - bits & 1).ravel()
+        seen = np.repeat(np.bincount(row, n, len(known)), 8)
+        total = np.bincount(node, seen, len(nodes))
+        ones = np.bincount(node, seen * is_one, len(nodes))
+        weighted, share = _log_kt(total - ones, ones), np.ones(len(nodes))
+        if longer:
+            # Half the estimate of the context itself, half that of the longer ones.
+            own = weighted - math.log(2)
+            below = np.bincount(np.searchsorted(nodes, longer[0]), longer[1], len(nodes))
+            weighted = np.logaddexp(own, below - math.log(2))
+            share = np.exp(own - weighted)
+        count = np.where(is_one, ones[node], (total - ones)[node])
+        chance = (share[node] * (count + 0.5) / (total[node] + 1)).reshape(-1, 8)
+        rest = (1 - share[node]).reshape(-1, 8)[row]
+        fixed, left = chance[row] + rest * fixed, rest * left
+        longer = nodes & (1 << 8 * length) - 1, weighted
+    return fixed, left, longer
+
+
+def _weigh_long(group: pa.Table) -> pa.Table:
+    """Probabilities of events by their long contexts, and sums for the nodes above these."""
+    events, n = (group[name].to_numpy() for name in ("event", "n"))
+    fixed, _, (nodes, weighted) = weigh_contexts(events, n, range(DEPTH, SHORT, -1))
+    above, at = np.unique(nodes, return_inverse=True)
+    return pa.concat_tables([
+        pa.table({"event": events, "n": n, "chances": pa.ListArray.from_arrays(
+            pa.array(np.arange(0, fixed.size + 1, 8), pa.int32()),
+            pa.array(fixed.ravel(), pa.float32())),
+            "node": pa.nulls(len(n), pa.int64()), "weighted": pa.nulls(len(n), pa.float64())}),
+        pa.table({"event": pa.nulls(len(above), pa.int64()), "n": pa.nulls(len(above), pa.int64()),
+                  "chances": pa.nulls(len(above), pa.list_(pa.float32())),
+                  "node": above, "weighted": np.bincount(at, weighted, len(above))})])
+
+
+def event_chances(events: DataFrame) -> DataFrame:
+    """(event, n, log_chance): log10 probability of each byte after its context.
+
+    ``events`` holds each event once, with its count ``n`` in the training texts.
     """
-
-    def __init__(self, contexts: np.ndarray, following: np.ndarray, counts: np.ndarray):
-        # The empty context is there even without any training text.
-        known, row = np.unique(np.append(contexts, 0), return_inverse=True)
-        row = row[:-1]
-        length = known >> 8 * DEPTH
-        starts = np.searchsorted(length, np.arange(DEPTH + 2))
-        shorter = np.maximum(length - 1, 0)
-        parent = np.searchsorted(known, shorter << 8 * DEPTH | known & (1 << 8 * shorter) - 1)
-
-        # Contexts with longer ones below them have a number too; the empty one is number 0.
-        inner = np.unique(np.append(parent, 0))
-        self.n_inner = len(inner)
-        split, number = np.zeros(len(known), bool), np.zeros(len(known), np.int64)
-        split[inner], number[inner] = True, np.arange(self.n_inner)
-        order = np.argsort(row)
-        row, following, counts = row[order], following[order], counts[order]
-        # A block holds contexts of one length, so that all longer ones are done before it.
-        blocks = [slice(at, min(at + BLOCK, end)) for first, end in pairwise(starts)
-                  for at in range(first, end, BLOCK)]
-
-        def seen_after(block: slice) -> np.ndarray:
-            here = slice(*np.searchsorted(row, (block.start, block.stop)))
-            seen = np.zeros((block.stop - block.start, 256))
-            seen[row[here] - block.start, following[here]] = counts[here]
-            return seen
-
-        covered, below = np.zeros((self.n_inner, 256)), np.zeros((self.n_inner, 255))
-        share = np.zeros((self.n_inner, 255))
-        for block in reversed(blocks):
-            seen, parts = seen_after(block), split[block]
-            weighted, at = _log_kt(*_decisions(seen)), number[block][parts]
-            # The weighted probability of a context: half its own estimate, half its parts'.
-            own = weighted[parts] - math.log(2)
-            rest = _log_kt(*_decisions(seen[parts] - covered[at]))
-            weighted[parts] = np.logaddexp(own, below[at] + rest - math.log(2))
-            share[at] = np.exp(own - weighted[parts])
-            if block.start:
-                np.add.at(covered, number[parent[block]], seen)
-                np.add.at(below, number[parent[block]], weighted)
-        del below
-
-        self.table = np.zeros((len(known), 256), np.float32)
-        settled, left = np.zeros(share.shape), np.ones(share.shape)
-        for block in blocks:
-            seen, parts, up = seen_after(block), split[block], number[parent[block]]
-            at, own = number[block][parts], _next_one(*_decisions(seen))
-            one_next = settled[up] + left[up] * own
-            settled[at], left[at] = (settled[up[parts]] + left[up[parts]] * share[at] * own[parts],
-                                     left[up[parts]] * (1 - share[at]))
-            one_next[parts] = settled[at] + left[at] * _next_one(
-                *_decisions(seen[parts] - covered[at]))
-            self.table[block] = _byte_logs(one_next)
-
-        # Where a step to an older byte leads: to a context with longer ones, or to a final row.
-        place = self.n_inner + np.arange(len(known))
-        self.after = np.repeat(place[inner, None], 256, axis=1).astype(np.int32)
-        place[inner] = np.arange(self.n_inner)
-        oldest = known >> 8 * shorter & 255
-        self.after[number[parent[1:]], oldest[1:]] = place[1:]
-
-    def score(self, text: bytes) -> float:
-        """Log10 probability of a text and its end."""
-        total = 0.0
+    low = (1 << 8 * SHORT + 8) - 1
+    last_bytes = F.shiftright("event", 8).bitwiseAND(low)
+    weighed = written_once(
+        events.groupBy(F.pmod(F.xxhash64(last_bytes), F.lit(GROUPS))).applyInArrow(
+            _weigh_long, "event bigint, n bigint, chances array<float>, node bigint, "
+                         "weighted double"), "contexts")
+    long = weighed.where("event IS NOT NULL").select("event", "n", "chances")
+    short = (long.groupBy(F.col("event").bitwiseAND(low).alias("event"))
+             .agg(F.sum("n").alias("n")).orderBy("event").toPandas())
+    sums = (weighed.where("node IS NOT NULL").groupBy("node")
+            .agg(F.sum("weighted").alias("weighted")).toPandas())
+    known = short.event.to_numpy(np.int64)
+    fixed, left, _ = weigh_contexts(known, short.n.to_numpy(np.int64), range(SHORT, -1, -1),
+                                    (sums.node.to_numpy(np.int64), sums.weighted.to_numpy(float)))
+
+    def finished(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = np.searchsorted(known, batch.column(0).to_numpy() & low)
+            longer = batch.column(2).flatten().to_numpy().reshape(-1, 8)
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0), batch.column(1),
+                pa.array(np.log10(fixed[at] + left[at] * longer).sum(axis=1))],
+                ["event", "n", "log_chance"])
+
+    return long.mapInArrow(finished, "event bigint, n bigint, log_chance double")
+
+
+class FrequentEvents:
+    """Log10 probabilities of frequent events in a hash table with one event a place."""
+
+    def __init__(self, events: np.ndarray, n: np.ndarray, log_chances: np.ndarray):
+        self.events = np.full(1 << SLOT_BITS, -1)
+        self.log_chances = np.zeros(1 << SLOT_BITS, np.float32)
+        # Of the events that share a place the most frequent one has it.
+        order = np.argsort(-n, kind="stable")
+        places, first = np.unique(self.place(events[order]), return_index=True)
+        self.events[places] = events[order][first]
+        self.log_chances[places] = log_chances[order][first]
+
+    @staticmethod
+    def place(events: np.ndarray) -> np.ndarray:
+        return (events.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+                >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+    def score(self, text: bytes) -> tuple[float, np.ndarray]:
+        """Log10 probability of the events of a text that are in the table, and the others."""
+        total, others = 0.0, []
         for part in slices(text):
-            size = len(part) - DEPTH
-            place = self.after[0][part[DEPTH - 1:-1]]
-            for k in range(2, DEPTH + 1):
-                further = np.minimum(place, self.n_inner - 1) << 8 | part[DEPTH - k:][:size]
-                place = np.where(place < self.n_inner, self.after.ravel()[further], place)
-            total += float(self.table.ravel()[
-                place - self.n_inner << 8 | part[DEPTH:]].sum(dtype=np.float64))
-        return total
+            events = byte_events(part)
+            place = self.place(events)
+            found = self.events[place] == events
+            total += float(self.log_chances[place[found]].sum(dtype=np.float64))
+            others.append(events[~found])
+        return total, np.concatenate(others)
 
 
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id",
@@ -246,58 +250,64 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id",
     spark = docs.sparkSession
     slim = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"),
                        training.alias("training"))
-    counts = written_once(slim.where("training").select("text").mapInArrow(
+    counts = written_once(slim.select("text", "training").mapInArrow(
         _count, "word binary, event bigint, n bigint").groupBy("word", "event").agg(
         F.sum("n").alias("n")), "counts")
     tokens = counts.where("event IS NULL AND n > 0")
     total, distinct = tokens.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     common = tokens.where(F.col("n") >= max(2, total / FREQUENT_WORDS)).toPandas()
-    seen = frequent_contexts(counts.where("event IS NOT NULL")).toPandas()
+    chances = event_chances(counts.where("event IS NOT NULL").select("event", "n"))
+    n_events = counts.where("event IS NOT NULL").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    usual = chances.where(F.col("n") >= max(2, n_events / FREQUENT_EVENTS)).toPandas()
     known = {word and bytes(word): math.log10(n + 1) for word, n in zip(common.word, common.n)}
     ends = tokens.where("word IS NULL").select("n").first()
     end = math.log10(ends[0] + 1) if ends else 0.0
     model = spark.sparkContext.broadcast(
-        (known, ContextTree(*(seen[c].to_numpy(np.int64) for c in ("context", "byte", "n")))))
+        (known, FrequentEvents(*(usual[c].to_numpy() for c in ("event", "n", "log_chance")))))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shares, tree = model.value
+        shares, frequent = model.value
         number = TaskContext.get().partitionId() << 40
         for batch in batches:
-            columns: list[list] = [[] for _ in range(6)]
+            columns: list[list] = [[] for _ in range(7)]
             for value in batch.column(1):
                 text = (value.as_py() or "").encode().lower()
                 words = text.split()
                 found = list(map(shares.get, words))
                 rare = [xxhash.xxh64_intdigest(w, HASH_SEED)
                         for w, share in zip(words, found) if share is None]
+                score, others = frequent.score(text)
                 number += 1
                 for column, x in zip(columns, (
                         number, len(words) + 1, len(text), math.fsum(filter(None, found)),
-                        tree.score(text), np.array(rare, "<u8").view("<i8"))):
+                        score, np.array(rare, "<u8").view("<i8"), others)):
                     column.append(x)
             yield pa.RecordBatch.from_arrays([batch.column(0), *[
                 pa.array(c, t) for c, t in zip(columns, (
                     pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(),
-                    pa.list_(pa.int64())))]],
-                ["id", "row", "n_tokens", "n_bytes", "common", "score", "rare"])
+                    pa.list_(pa.int64()), pa.list_(pa.int64())))]],
+                ["id", "row", "n_tokens", "n_bytes", "common", "usual", "rare", "others"])
 
     scores = written_once(slim.select("id", "text").mapInArrow(
         scored, f"id {type_of(slim, 'id')}, row bigint, n_tokens bigint, n_bytes bigint, "
-                "common double, score double, rare array<bigint>"), "scores")
+                "common double, usual double, rare array<bigint>, others array<bigint>"), "scores")
     seldom = tokens.where(F.col("word").isNotNull() & (F.col("n") < max(2, total / FREQUENT_WORDS))
                           ).select(F.xxhash64("word").alias("rare_word"), "n")
     by_row = (scores.select("row", F.explode("rare").alias("rare_word")).join(seldom, "rare_word")
               .groupBy("row").agg(F.sum(F.log10(F.col("n") + 1)).alias("seldom"),
                                   F.count(F.lit(1)).alias("n_seldom")))
+    unusual = (scores.select("row", F.explode("others").alias("event")).join(chances, "event")
+               .groupBy("row").agg(F.sum("log_chance").alias("unusual")))
     share = math.log10(total + distinct + 1)
-    return scores.join(by_row, "row", "left").select(
+    score = F.col("usual") + F.coalesce("unusual", F.lit(0.0))
+    return scores.join(by_row, "row", "left").join(unusual, "row", "left").select(
         F.col("id").alias(id_col), "n_tokens",
         (F.col("n_tokens") - (0 if ends else 1) - F.size("rare")
          + F.coalesce("n_seldom", F.lit(0))).alias("n_known"),
         F.lit(total).cast("bigint").alias("train_tokens"),
         (F.col("common") + F.coalesce("seldom", F.lit(0.0)) + end - F.col("n_tokens") * share)
-        .alias("base_score"), "score",
-        (-F.col("score") / math.log10(2) / (F.col("n_bytes") + 1)).alias("bits_per_byte"))
+        .alias("base_score"), score.alias("score"),
+        (-score / math.log10(2) / (F.col("n_bytes") + 1)).alias("bits_per_byte"))
 
 
 def document_model_scores(spark: SparkSession, folder: str) -> DataFrame:

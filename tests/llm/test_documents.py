@@ -10,8 +10,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from churnlab.llm import language_model
 from churnlab.llm.decontamination import find_contamination, without_contamination
-from churnlab.llm.language_model import score_texts
+from churnlab.llm.language_model import DEPTH, score_texts, weigh_contexts
 from churnlab.llm.license_scan import TEMPLATES, LicenseIndex, scan_licenses
 from churnlab.llm.near_duplicates import (
     PIVOTS, SPLIT_FROM, _bucket_links, _split_links, near_duplicates, simhash,
@@ -231,32 +232,63 @@ def test_model_scores(docs, no_docs):
     assert score_texts(docs, F.lit(False)).agg(F.max("n_known")).first()[0] == 0
 
 
-def test_byte_probabilities_add_up():
-    from churnlab.llm.language_model import DEPTH, ContextTree
+def byte_chance(texts: list[bytes], before: bytes, byte: int) -> float:
+    """Context-tree weighting of one byte, computed from its definition."""
+    def seen(context: bytes) -> list[int]:
+        return [whole[at] for whole in (b"\xff" * DEPTH + t + b"\xff" for t in texts)
+                for at in range(DEPTH, len(whole)) if whole[:at].endswith(context)]
+
+    def weigh(context: bytes, bit: int, more: tuple[int, ...] = ()) -> float:
+        """Log weighted probability of a decision's past, and of ``more`` after ``before``."""
+        past = [b >> 7 - bit & 1 for b in seen(context) if b >> 8 - bit == byte >> 8 - bit]
+        here = before.endswith(context)
+        if not past and not (more and here):
+            return 0.0
+        own, counts = 0.0, [0.5, 0.5]
+        for value in (*past, *(more if here else ())):
+            own += np.log(counts[value] / sum(counts))
+            counts[value] += 1
+        if len(context) == DEPTH:
+            return own
+        longer = sum(weigh(bytes([older]) + context, bit, more) for older in letters)
+        return np.logaddexp(own, longer) - np.log(2)
+
+    letters = {*b"".join(texts), *before, 255}
+    return np.exp(sum(weigh(b"", bit, (byte >> 7 - bit & 1,)) - weigh(b"", bit)
+                      for bit in range(8)))
+
 
+def test_byte_probabilities_add_up():
     counts = Counter()
     for text in (b"abab", b"abba" * 9):
         whole = b"\xff" * DEPTH + text + b"\xff"
-        for at in range(DEPTH, len(whole)):
-            for length in range(DEPTH + 1):
-                context = int.from_bytes(whole[at - length:at])
-                counts[length << 8 * DEPTH | context, whole[at]] += 1
-    seen = Counter()
-    for (context, _), n in counts.items():
-        seen[context] += n
-    kept = [(*key, n) for key, n in counts.items() if seen[key[0]] > 1]
-    tree = ContextTree(*np.array(kept).T)
-    assert np.allclose((10.0 ** tree.table).sum(axis=1), 1, atol=1e-4)
-    assert tree.score(b"abba") > tree.score(b"aabb") > tree.score(b"zzzz")
-    # Every text is scored with the longest kept context before each of its bytes.
-    rows = sorted(context for context, n in seen.items() if n > 1)
-    text, want = b"abbaab", 0.0
-    whole = b"\xff" * DEPTH + text + b"\xff"
-    for at in range(DEPTH, len(whole)):
-        longest = max(n << 8 * DEPTH | int.from_bytes(whole[at - n:at]) for n in range(DEPTH + 1)
-                      if n << 8 * DEPTH | int.from_bytes(whole[at - n:at]) in rows)
-        want += tree.table[rows.index(longest), whole[at]]
-    assert np.isclose(tree.score(text), want)
+        counts.update(int.from_bytes(whole[at - DEPTH:at + 1]) for at in range(DEPTH, len(whole)))
+    contexts = {event >> 8 for event in counts} | {*map(int.from_bytes, (b"zabba", b"zzzzz"))}
+    events = np.array([context << 8 | byte for context in sorted(contexts) for byte in range(256)])
+    chances = weigh_contexts(events, np.array([counts[e] for e in events.tolist()]),
+                             range(DEPTH, -1, -1))[0].prod(axis=1)
+    assert np.allclose(chances.reshape(-1, 256).sum(axis=1), 1)
+    # Every context counts, also one that was seen once or never.
+    for before in (b"\xff\xff\xffab", b"aabba", b"zabba", b"zzzzz"):
+        for byte in b"abz\xff":
+            at = np.flatnonzero(events == int.from_bytes(before + bytes([byte])))[0]
+            assert np.isclose(chances[at], byte_chance([b"abab", b"abba" * 9], before, byte))
+
+
+@pytest.mark.parametrize("frequent", [1, 8_000_000])
+def test_rare_contexts_count_in_scores(spark, monkeypatch, frequent):
+    monkeypatch.setattr(language_model, "FREQUENT_EVENTS", frequent)
+    learnt = ["abab", "abba" * 9]
+    texts = [*learnt, "abba", "aabb", "zzzz", "", None]
+    rows = [(n, text, "", "", "") for n, text in enumerate(texts)]
+    scores = {r.doc_id: r.score for r in score_texts(
+        spark.createDataFrame(rows, SCHEMA), F.col("doc_id") < len(learnt)).collect()}
+    assert scores[2] > scores[3] > scores[4]
+    for n, text, *_ in rows:
+        whole = b"\xff" * DEPTH + (text or "").encode() + b"\xff"
+        assert np.isclose(scores[n], sum(
+            np.log10(byte_chance([t.encode() for t in learnt], whole[at - DEPTH:at], whole[at]))
+            for at in range(DEPTH, len(whole))), rtol=1e-5)
 
 
 def test_licenses(docs, no_docs, spark):
